@@ -167,15 +167,17 @@ WHERE h.transaction_type_id = 6001
 # --------------------------------------------------------------------------
 # Lending-network and local checkouts.
 
-_CHECKOUT_COLUMNS = [
-    F.col("tran_client_date").alias("transaction_date"), "transaction_branch_id",
-    "transaction_branch", "transaction_id", F.col("value_145").alias("checkout_type"),
-    "patron_branch_id", "patron_branch", F.col("value_6").alias("patron_id"),
-]
-_CHECKOUT_TAIL = [
-    "item_branch_id", "item_branch", F.col("value_38").alias("item_record_id"),
-    "staff_id", "workstation_id",
-]
+def _checkout_head() -> list:
+    return [
+        F.col("tran_client_date").alias("transaction_date"), "transaction_branch_id",
+        "transaction_branch", "transaction_id", F.col("value_145").alias("checkout_type"),
+        "patron_branch_id", "patron_branch", F.col("value_6").alias("patron_id"),
+    ]
+
+
+def _checkout_tail() -> list:
+    return ["item_branch_id", "item_branch", F.col("value_38").alias("item_record_id"),
+            "staff_id", "workstation_id"]
 
 
 def _typed_checkouts(t: LibraryTables, period: Period, extra: list[int]) -> DataFrame:
@@ -194,7 +196,7 @@ def network_checkouts(t: LibraryTables, period: Period,
     """Checkouts whose logged checkout type (subtype 145) is a network type."""
     d = _typed_checkouts(t, period, [])
     d = d.where(F.col("value_145").isin(list(network_types)))
-    return d.select(*_CHECKOUT_COLUMNS, *_CHECKOUT_TAIL).distinct()
+    return d.select(*_checkout_head(), *_checkout_tail()).distinct()
 
 
 def local_checkouts(t: LibraryTables, period: Period,
@@ -202,8 +204,8 @@ def local_checkouts(t: LibraryTables, period: Period,
     """Checkouts of every other known checkout type, with the patron code."""
     d = _typed_checkouts(t, period, [codes.SUB_PATRON_CODE])
     d = d.where(F.col("value_145").isNotNull() & ~F.col("value_145").isin(list(network_types)))
-    return d.select(*_CHECKOUT_COLUMNS, F.col("value_7").alias("patron_code"),
-                    *_CHECKOUT_TAIL).distinct()
+    return d.select(*_checkout_head(), F.col("value_7").alias("patron_code"),
+                    *_checkout_tail()).distinct()
 
 
 def network_checkouts_report(spark: SparkSession, root: str) -> DataFrame:
