@@ -2,7 +2,7 @@
 
 Searches over bib records and their MARC rows, ISBN duplicate checks, bibs
 without or with a single item, and item-level audits that compare a bib's
-MARC data with its items' codes.  Every ``*_report(spark, root)`` is a standard
+MARC data with its items' codes.  Every ``run_*(spark, root)`` is a standard
 run; the ``*_SQL`` constant beside it is the same result in DuckDB SQL.
 """
 
@@ -73,7 +73,7 @@ def bib_search(t: LibraryTables, status: int | None = None, created: Period | No
     return b.select("bibliographic_record_id")
 
 
-def bib_search_report(spark: SparkSession, root: str) -> DataFrame:
+def run_bib_search(spark: SparkSession, root: str) -> DataFrame:
     return bib_search(LibraryTables(spark, root), status=1,
                       created=Period("2023-01-01", "2024-01-01"),
                       encoding_level="I", import_file="vendor_a")
@@ -97,7 +97,7 @@ def bibs_created_other_days(t: LibraryTables, day: dt.date) -> DataFrame:
             .select("bibliographic_record_id"))
 
 
-def bibs_created_other_days_report(spark: SparkSession, root: str) -> DataFrame:
+def run_bibs_created_other_days(spark: SparkSession, root: str) -> DataFrame:
     return bibs_created_other_days(LibraryTables(spark, root), dt.date(2024, 3, 15))
 
 
@@ -126,7 +126,7 @@ def bib_provenance(t: LibraryTables, bib_ids: Iterable[int] | DataFrame | None =
     return b.select(*PROVENANCE_COLUMNS)
 
 
-def bib_provenance_report(spark: SparkSession, root: str) -> DataFrame:
+def run_bib_provenance(spark: SparkSession, root: str) -> DataFrame:
     return bib_provenance(LibraryTables(spark, root))
 
 
@@ -151,7 +151,7 @@ def marc_tag_search(t: LibraryTables, tag: int, subfield: str | None = None,
         "bibliographic_record_id")
 
 
-def marc_tag_search_report(spark: SparkSession, root: str) -> DataFrame:
+def run_marc_tag_search(spark: SparkSession, root: str) -> DataFrame:
     return marc_tag_search(LibraryTables(spark, root), 852, "b", "%B20%", status=1)
 
 
@@ -178,7 +178,7 @@ def held_marc_search(t: LibraryTables, tag: int, subfield: str, pattern: str,
     return rows.join(items, "bibliographic_record_id").select("bibliographic_record_id")
 
 
-def held_marc_search_report(spark: SparkSession, root: str) -> DataFrame:
+def run_held_marc_search(spark: SparkSession, root: str) -> DataFrame:
     return held_marc_search(LibraryTables(spark, root), 40, "d", "NWC")
 
 
@@ -201,7 +201,7 @@ def repeated_genre_headings(t: LibraryTables, pattern: str, tag: int = 655,
             .where(F.col("heading_count") > 1))
 
 
-def repeated_genre_headings_report(spark: SparkSession, root: str) -> DataFrame:
+def run_repeated_genre_headings(spark: SparkSession, root: str) -> DataFrame:
     return repeated_genre_headings(LibraryTables(spark, root), "%mystery%")
 
 
@@ -222,7 +222,7 @@ def duplicate_isbns(t: LibraryTables) -> DataFrame:
             .where(F.col("entry_count") > 1))
 
 
-def duplicate_isbns_report(spark: SparkSession, root: str) -> DataFrame:
+def run_duplicate_isbns(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_isbns(LibraryTables(spark, root))
 
 
@@ -238,7 +238,7 @@ def isbns_repeated_within_bib(t: LibraryTables) -> DataFrame:
             .where(F.col("entry_count") > 1))
 
 
-def isbns_repeated_within_bib_report(spark: SparkSession, root: str) -> DataFrame:
+def run_isbns_repeated_within_bib(spark: SparkSession, root: str) -> DataFrame:
     return isbns_repeated_within_bib(LibraryTables(spark, root))
 
 
@@ -251,7 +251,7 @@ GROUP BY isbn, bibliographic_record_id HAVING COUNT(*) > 1
 # Bibs by their items.
 
 
-def bib_item_counts_report(spark: SparkSession, root: str) -> DataFrame:
+def run_bib_item_counts(spark: SparkSession, root: str) -> DataFrame:
     return bib_item_counts(LibraryTables(spark, root))
 
 
@@ -271,7 +271,7 @@ def orphan_bibs(t: LibraryTables, status: int | None = None) -> DataFrame:
     return b.select("bibliographic_record_id").join(items, "bibliographic_record_id", "left_anti")
 
 
-def orphan_bibs_report(spark: SparkSession, root: str) -> DataFrame:
+def run_orphan_bibs(spark: SparkSession, root: str) -> DataFrame:
     return orphan_bibs(LibraryTables(spark, root))
 
 
@@ -291,7 +291,7 @@ def single_copy_bibs(t: LibraryTables, created: Period) -> DataFrame:
         "primary_marc_tom_id", "browse_author", "browse_title")
 
 
-def single_copy_bibs_report(spark: SparkSession, root: str) -> DataFrame:
+def run_single_copy_bibs(spark: SparkSession, root: str) -> DataFrame:
     return single_copy_bibs(LibraryTables(spark, root), Period("2022-01-01", "2024-01-01"))
 
 
@@ -316,7 +316,7 @@ def branch_only_copies_by_type(t: LibraryTables, branch: int, bib_type: str) ->
         "item_record_id", "bibliographic_record_id", "primary_marc_tom_id", "browse_title")
 
 
-def branch_only_copies_by_type_report(spark: SparkSession, root: str) -> DataFrame:
+def run_branch_only_copies_by_type(spark: SparkSession, root: str) -> DataFrame:
     return branch_only_copies_by_type(LibraryTables(spark, root), 20, "g")
 
 
@@ -349,7 +349,7 @@ def missing_marc_tags(t: LibraryTables, tags: Iterable[int], branch: int | None
         "assigned_collection_id")
 
 
-def missing_marc_tags_report(spark: SparkSession, root: str) -> DataFrame:
+def run_missing_marc_tags(spark: SparkSession, root: str) -> DataFrame:
     return missing_marc_tags(LibraryTables(spark, root), [264, 300, 650], branch=20)
 
 
@@ -378,7 +378,7 @@ def control_field_mismatch(t: LibraryTables, prefix: str, expected_materials: It
         "item_record_id", "bibliographic_record_id", "material_type_id", "field_data")
 
 
-def control_field_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
+def run_control_field_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return control_field_mismatch(LibraryTables(spark, root), "vd", [5, 6])
 
 
@@ -403,7 +403,7 @@ def recent_format_audit(t: LibraryTables, format_id: int, material: int,
                       "assigned_branch_id", "shelf_description")
 
 
-def recent_format_audit_report(spark: SparkSession, root: str) -> DataFrame:
+def run_recent_format_audit(spark: SparkSession, root: str) -> DataFrame:
     return recent_format_audit(LibraryTables(spark, root), 1, 1, dt.datetime(2025, 1, 6))
 
 
@@ -426,7 +426,7 @@ def branch_exclusive_bibs(t: LibraryTables, branch: int) -> DataFrame:
             .select("bibliographic_record_id", "item_count"))
 
 
-def branch_exclusive_bibs_report(spark: SparkSession, root: str) -> DataFrame:
+def run_branch_exclusive_bibs(spark: SparkSession, root: str) -> DataFrame:
     return branch_exclusive_bibs(LibraryTables(spark, root), 20)
 
 
@@ -439,7 +439,7 @@ FROM item_records GROUP BY 1 HAVING bool_and(assigned_branch_id = 20)
 # Shared building blocks as reports of their own.
 
 
-def marc_field_rows_report(spark: SparkSession, root: str) -> DataFrame:
+def run_marc_field_rows(spark: SparkSession, root: str) -> DataFrame:
     return marc_fields(LibraryTables(spark, root))
 
 
@@ -449,7 +449,7 @@ FROM bib_tags t LEFT JOIN bib_subfields s ON s.bibliographic_tag_id = t.bibliogr
 """
 
 
-def item_context_report(spark: SparkSession, root: str) -> DataFrame:
+def run_item_context(spark: SparkSession, root: str) -> DataFrame:
     return item_context(LibraryTables(spark, root))
 
 

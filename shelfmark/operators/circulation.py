@@ -2,7 +2,7 @@
 
 Each operator widens only the detail subtypes it needs (see
 :mod:`shelfmark.plans.decode`) over the events of its period, then attaches
-names from the small code tables.  Every ``*_report(spark, root)`` function is
+names from the small code tables.  Every ``run_*(spark, root)`` function is
 the standard run of one report; the ``*_SQL`` constant next to it states the
 same result as DuckDB SQL over the raw tables, joined once per subtype, and is
 used by the tests to check the Spark plan.
@@ -47,7 +47,7 @@ def circ_transactions(t: LibraryTables, period: Period) -> DataFrame:
     ).orderBy("transaction_branch", "patron_code")
 
 
-def circ_transactions_report(spark: SparkSession, root: str) -> DataFrame:
+def run_circ_transactions(spark: SparkSession, root: str) -> DataFrame:
     return circ_transactions(LibraryTables(spark, root), Period("2024-07-01", "2025-01-01"))
 
 
@@ -99,7 +99,7 @@ def circ_with_current_item(t: LibraryTables, period: Period) -> DataFrame:
     ).distinct()
 
 
-def circ_with_current_item_report(spark: SparkSession, root: str) -> DataFrame:
+def run_circ_with_current_item(spark: SparkSession, root: str) -> DataFrame:
     return circ_with_current_item(LibraryTables(spark, root), Period("2024-03-01", "2024-04-01"))
 
 
@@ -150,7 +150,7 @@ def patron_code_circulation(t: LibraryTables, period: Period,
     )
 
 
-def patron_code_circulation_report(spark: SparkSession, root: str) -> DataFrame:
+def run_patron_code_circulation(spark: SparkSession, root: str) -> DataFrame:
     return patron_code_circulation(LibraryTables(spark, root), Period("2024-01-01", "2025-01-01"))
 
 
@@ -208,11 +208,11 @@ def local_checkouts(t: LibraryTables, period: Period,
                     *_checkout_tail()).distinct()
 
 
-def network_checkouts_report(spark: SparkSession, root: str) -> DataFrame:
+def run_network_checkouts(spark: SparkSession, root: str) -> DataFrame:
     return network_checkouts(LibraryTables(spark, root), Period("2024-07-01", "2025-01-01"))
 
 
-def local_checkouts_report(spark: SparkSession, root: str) -> DataFrame:
+def run_local_checkouts(spark: SparkSession, root: str) -> DataFrame:
     return local_checkouts(LibraryTables(spark, root), Period("2024-07-01", "2025-01-01"))
 
 
@@ -274,7 +274,7 @@ def distinct_borrowers(t: LibraryTables, period: Period, by: str, values: Iterab
     return patrons.groupBy("library").agg(F.count_distinct("value").alias("distinct_patrons"))
 
 
-def distinct_borrowers_report(spark: SparkSession, root: str) -> DataFrame:
+def run_distinct_borrowers(spark: SparkSession, root: str) -> DataFrame:
     return distinct_borrowers(LibraryTables(spark, root), Period("2024-07-01", "2025-01-01"),
                               "shelf", range(1, 11))
 
@@ -316,7 +316,7 @@ def item_circulation(t: LibraryTables, owning_branch: int, period: Period) -> Da
     )
 
 
-def item_circulation_report(spark: SparkSession, root: str) -> DataFrame:
+def run_item_circulation(spark: SparkSession, root: str) -> DataFrame:
     return item_circulation(LibraryTables(spark, root), 20, Period("2024-01-01", "2025-01-01"))
 
 
@@ -364,7 +364,7 @@ def top_titles(t: LibraryTables, period: Period, n: int = 40,
                            F.asc_nulls_first("shelf_location_id")).limit(n)
 
 
-def top_titles_report(spark: SparkSession, root: str) -> DataFrame:
+def run_top_titles(spark: SparkSession, root: str) -> DataFrame:
     return top_titles(LibraryTables(spark, root), Period("2024-01-01", "2025-01-01"), 40, [11])
 
 
@@ -402,7 +402,7 @@ def transaction_type_counts(t: LibraryTables, branch: int, types: Iterable[int],
     )
 
 
-def transaction_type_counts_report(spark: SparkSession, root: str) -> DataFrame:
+def run_transaction_type_counts(spark: SparkSession, root: str) -> DataFrame:
     return transaction_type_counts(LibraryTables(spark, root), 20, codes.ITEM_CREATED_DELETED,
                                    Period("2024-01-01", "2024-04-01"))
 
@@ -435,7 +435,7 @@ def patron_change_audit(t: LibraryTables, period: Period, patron: int | None = N
                     "patron_full_name", F.col("value_315").alias("web_client"))
 
 
-def patron_change_audit_report(spark: SparkSession, root: str) -> DataFrame:
+def run_patron_change_audit(spark: SparkSession, root: str) -> DataFrame:
     return patron_change_audit(LibraryTables(spark, root), Period("2024-01-01", "2025-01-01"))
 
 
@@ -465,7 +465,7 @@ def staff_logins(t: LibraryTables, period: Period, staff: Iterable[int] | None =
             .orderBy("transaction_date", "transaction_id"))
 
 
-def staff_logins_report(spark: SparkSession, root: str) -> DataFrame:
+def run_staff_logins(spark: SparkSession, root: str) -> DataFrame:
     return staff_logins(LibraryTables(spark, root), Period("2024-06-01", "2024-07-01"))
 
 
@@ -497,7 +497,7 @@ def decode_transaction_log(t: LibraryTables, types: Iterable[int] | None,
     return d.select(*_WIDE_HEADER, *values)
 
 
-def decode_transaction_log_report(spark: SparkSession, root: str) -> DataFrame:
+def run_decode_transaction_log(spark: SparkSession, root: str) -> DataFrame:
     return decode_transaction_log(LibraryTables(spark, root), [codes.CHECKOUT], None,
                                   DECODE_REQUIRED, DECODE_OPTIONAL)
 
@@ -540,7 +540,7 @@ def transaction_detail_listing(t: LibraryTables, types: Iterable[int] | None = N
         "transaction_sub_type_id", "num_value", "date_value")
 
 
-def transaction_detail_listing_report(spark: SparkSession, root: str) -> DataFrame:
+def run_transaction_detail_listing(spark: SparkSession, root: str) -> DataFrame:
     return transaction_detail_listing(LibraryTables(spark, root), types=[codes.ILL_REQUEST],
                                       period=Period("2024-01-01", "2024-07-01"))
 

@@ -61,7 +61,7 @@ def item_search(t: LibraryTables, include: Mapping[str, Iterable] | None = None,
     return items.select("item_record_id")
 
 
-def item_search_report(spark: SparkSession, root: str) -> DataFrame:
+def run_item_search(spark: SparkSession, root: str) -> DataFrame:
     return item_search(LibraryTables(spark, root),
                        include={"assigned_branch_id": [20], "loan_period_code_id": [1, 2]},
                        exclude={"statistical_code_id": [3, 4]},
@@ -82,7 +82,7 @@ def items_created(t: LibraryTables, period: Period) -> DataFrame:
             .select("item_record_id", "creation_date"))
 
 
-def items_created_report(spark: SparkSession, root: str) -> DataFrame:
+def run_items_created(spark: SparkSession, root: str) -> DataFrame:
     return items_created(LibraryTables(spark, root), Period("2024-07-01", "2025-01-01"))
 
 
@@ -110,7 +110,7 @@ def call_number_search(t: LibraryTables, branch: int, patterns: Iterable[str],
     return items.select("item_record_id", "call_number")
 
 
-def call_number_search_report(spark: SparkSession, root: str) -> DataFrame:
+def run_call_number_search(spark: SparkSession, root: str) -> DataFrame:
     return call_number_search(LibraryTables(spark, root), 20, ["FIC [A-Z]%", "641.5%"],
                               exclude_ill=True)
 
@@ -134,7 +134,7 @@ def call_number_review(t: LibraryTables, branch: int) -> DataFrame:
                     "classification_number", "cutter_number", "call_number_suffix"))
 
 
-def call_number_review_report(spark: SparkSession, root: str) -> DataFrame:
+def run_call_number_review(spark: SparkSession, root: str) -> DataFrame:
     return call_number_review(LibraryTables(spark, root), 20)
 
 
@@ -157,7 +157,7 @@ def shelf_list(t: LibraryTables, branch: int, shelves: Iterable[int],
                         "call_number").distinct()
 
 
-def shelf_list_report(spark: SparkSession, root: str) -> DataFrame:
+def run_shelf_list(spark: SparkSession, root: str) -> DataFrame:
     return shelf_list(LibraryTables(spark, root), 20, [1, 2, 3])
 
 
@@ -179,7 +179,7 @@ def branch_holdings(t: LibraryTables, branch: int) -> DataFrame:
                     "call_number", "item_status_id", "branch_name")
 
 
-def branch_holdings_report(spark: SparkSession, root: str) -> DataFrame:
+def run_branch_holdings(spark: SparkSession, root: str) -> DataFrame:
     return branch_holdings(LibraryTables(spark, root), 20)
 
 
@@ -202,7 +202,7 @@ def items_from_import(t: LibraryTables, branch: int, file_name: str) -> DataFram
             .select("item_record_id", F.col("associated_bib_record_id").alias("bibliographic_record_id")))
 
 
-def items_from_import_report(spark: SparkSession, root: str) -> DataFrame:
+def run_items_from_import(spark: SparkSession, root: str) -> DataFrame:
     return items_from_import(LibraryTables(spark, root), 20, "vendor_a_2023_01.mrc")
 
 
@@ -222,7 +222,7 @@ def blocked_items_by_note(t: LibraryTables, pattern: str,
     return items.select("item_record_id", "barcode", "item_status_id", "free_text_block")
 
 
-def blocked_items_by_note_report(spark: SparkSession, root: str) -> DataFrame:
+def run_blocked_items_by_note(spark: SparkSession, root: str) -> DataFrame:
     return blocked_items_by_note(LibraryTables(spark, root), "%missing part%")
 
 
@@ -242,7 +242,7 @@ def bad_barcodes(t: LibraryTables, branch: int, length: int = 14) -> DataFrame:
             .select("item_record_id", "barcode", n.cast("int").alias("barcode_length")))
 
 
-def bad_barcodes_report(spark: SparkSession, root: str) -> DataFrame:
+def run_bad_barcodes(spark: SparkSession, root: str) -> DataFrame:
     return bad_barcodes(LibraryTables(spark, root), 20, 14)
 
 
@@ -263,7 +263,7 @@ def embargoed_items(t: LibraryTables, created_before: dt.datetime) -> DataFrame:
             .select("item_record_id", "barcode", "item_status_id", "creation_date"))
 
 
-def embargoed_items_report(spark: SparkSession, root: str) -> DataFrame:
+def run_embargoed_items(spark: SparkSession, root: str) -> DataFrame:
     return embargoed_items(LibraryTables(spark, root), dt.datetime(2024, 12, 1))
 
 
@@ -284,7 +284,7 @@ def hold_restricted_items(t: LibraryTables, branch: int, created: Period) -> Dat
             .select("item_record_id", *flags))
 
 
-def hold_restricted_items_report(spark: SparkSession, root: str) -> DataFrame:
+def run_hold_restricted_items(spark: SparkSession, root: str) -> DataFrame:
     return hold_restricted_items(LibraryTables(spark, root), 20, Period("2020-01-01", "2025-01-01"))
 
 
@@ -310,7 +310,7 @@ def collection_value(t: LibraryTables) -> DataFrame:
                     us_currency("total_price").alias("total_price_text")))
 
 
-def collection_value_report(spark: SparkSession, root: str) -> DataFrame:
+def run_collection_value(spark: SparkSession, root: str) -> DataFrame:
     return collection_value(LibraryTables(spark, root))
 
 
@@ -338,7 +338,7 @@ def collection_material_counts(t: LibraryTables, branch: int | None = None) -> D
             .orderBy("item_count"))
 
 
-def collection_material_counts_report(spark: SparkSession, root: str) -> DataFrame:
+def run_collection_material_counts(spark: SparkSession, root: str) -> DataFrame:
     return collection_material_counts(LibraryTables(spark, root), 20)
 
 
@@ -358,7 +358,7 @@ def shelf_counts(t: LibraryTables) -> DataFrame:
                                         "shelf_description", "item_count")
 
 
-def shelf_counts_report(spark: SparkSession, root: str) -> DataFrame:
+def run_shelf_counts(spark: SparkSession, root: str) -> DataFrame:
     return shelf_counts(LibraryTables(spark, root))
 
 
@@ -382,7 +382,7 @@ def nonlocal_checked_out_items(t: LibraryTables) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("item_count")))
 
 
-def nonlocal_checked_out_items_report(spark: SparkSession, root: str) -> DataFrame:
+def run_nonlocal_checked_out_items(spark: SparkSession, root: str) -> DataFrame:
     return nonlocal_checked_out_items(LibraryTables(spark, root))
 
 
@@ -408,7 +408,7 @@ def items_in_transit(t: LibraryTables, period: Period) -> DataFrame:
                         "in_transit_sent_branch_id", "sending_branch")
 
 
-def items_in_transit_report(spark: SparkSession, root: str) -> DataFrame:
+def run_items_in_transit(spark: SparkSession, root: str) -> DataFrame:
     return items_in_transit(LibraryTables(spark, root), Period("2024-01-01", "2025-01-06"))
 
 
@@ -448,7 +448,7 @@ def uncontributed_items(t: LibraryTables, as_of: dt.datetime | None = None,
     return items.select("item_record_id", "material_type_id", "creation_date").orderBy("creation_date")
 
 
-def uncontributed_items_report(spark: SparkSession, root: str) -> DataFrame:
+def run_uncontributed_items(spark: SparkSession, root: str) -> DataFrame:
     return uncontributed_items(LibraryTables(spark, root), as_of=dt.datetime(2025, 1, 6),
                                exclude_materials=[5, 6, 17, 21, 22])
 

@@ -81,7 +81,7 @@ def address_checks(t: LibraryTables) -> DataFrame:
             .orderBy("addr_check_date", "patron_id"))
 
 
-def address_checks_report(spark: SparkSession, root: str) -> DataFrame:
+def run_address_checks(spark: SparkSession, root: str) -> DataFrame:
     return address_checks(LibraryTables(spark, root))
 
 
@@ -99,7 +99,7 @@ def expired_patrons(t: LibraryTables, cutoff: dt.datetime) -> DataFrame:
             .select("patron_id", "barcode", "expiration_date"))
 
 
-def expired_patrons_report(spark: SparkSession, root: str) -> DataFrame:
+def run_expired_patrons(spark: SparkSession, root: str) -> DataFrame:
     return expired_patrons(LibraryTables(spark, root), dt.datetime(2022, 1, 1))
 
 
@@ -115,7 +115,7 @@ def patrons_registered(t: LibraryTables, branch: int, period: Period) -> DataFra
             .select("patron_id", "barcode", "registration_date"))
 
 
-def patrons_registered_report(spark: SparkSession, root: str) -> DataFrame:
+def run_patrons_registered(spark: SparkSession, root: str) -> DataFrame:
     return patrons_registered(LibraryTables(spark, root), 20, Period("2024-01-01", "2025-01-01"))
 
 
@@ -137,7 +137,7 @@ def new_patrons(t: LibraryTables, as_of: dt.datetime,
                     "branch_name", "patron_code_id")
 
 
-def new_patrons_report(spark: SparkSession, root: str) -> DataFrame:
+def run_new_patrons(spark: SparkSession, root: str) -> DataFrame:
     return new_patrons(LibraryTables(spark, root), dt.datetime(2025, 1, 6), exclude_codes=[12])
 
 
@@ -165,7 +165,7 @@ def established_patrons(t: LibraryTables, as_of: dt.datetime, days: int = 14,
                     "branch_name", "patron_code_id", "lifetime_circ_count"))
 
 
-def established_patrons_report(spark: SparkSession, root: str) -> DataFrame:
+def run_established_patrons(spark: SparkSession, root: str) -> DataFrame:
     return established_patrons(LibraryTables(spark, root), dt.datetime(2025, 1, 6))
 
 
@@ -220,7 +220,7 @@ def recently_due_loans(t: LibraryTables, as_of: dt.datetime, months: int = 2) ->
                     "item_status_id", "due_date"))
 
 
-def recently_due_loans_report(spark: SparkSession, root: str) -> DataFrame:
+def run_recently_due_loans(spark: SparkSession, root: str) -> DataFrame:
     return recently_due_loans(LibraryTables(spark, root), dt.datetime(2025, 1, 6))
 
 
@@ -256,7 +256,7 @@ def branch_loans_due(t: LibraryTables, patron_branch: int, as_of: dt.datetime) -
             .orderBy("assigned_collection_id", "call_number"))
 
 
-def branch_loans_due_report(spark: SparkSession, root: str) -> DataFrame:
+def run_branch_loans_due(spark: SparkSession, root: str) -> DataFrame:
     return branch_loans_due(LibraryTables(spark, root), 20, dt.datetime(2025, 1, 6))
 
 
@@ -305,7 +305,7 @@ def overdue_notices(t: LibraryTables, branch: int, as_of: dt.datetime) -> DataFr
         "patron_first_last_name", "phone_voice1", "phone_voice2")
 
 
-def overdue_notices_report(spark: SparkSession, root: str) -> DataFrame:
+def run_overdue_notices(spark: SparkSession, root: str) -> DataFrame:
     return overdue_notices(LibraryTables(spark, root), 20, dt.datetime(2025, 1, 6))
 
 
@@ -335,7 +335,7 @@ def notice_queue(t: LibraryTables, delivery_option: int = codes.DELIVERY_MAIL) -
             .orderBy("reporting_org_id"))
 
 
-def notice_queue_report(spark: SparkSession, root: str) -> DataFrame:
+def run_notice_queue(spark: SparkSession, root: str) -> DataFrame:
     return notice_queue(LibraryTables(spark, root), 1)
 
 

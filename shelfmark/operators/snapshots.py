@@ -36,7 +36,7 @@ def bib_counts(t: LibraryTables) -> DataFrame:
             .orderBy("assigned_branch_id"))
 
 
-def bib_counts_report(spark: SparkSession, root: str) -> DataFrame:
+def run_bib_counts(spark: SparkSession, root: str) -> DataFrame:
     return bib_counts(LibraryTables(spark, root))
 
 
@@ -60,7 +60,7 @@ def item_counts(t: LibraryTables) -> DataFrame:
             .orderBy("assigned_branch", "statistical_code_id"))
 
 
-def item_counts_report(spark: SparkSession, root: str) -> DataFrame:
+def run_item_counts(spark: SparkSession, root: str) -> DataFrame:
     return item_counts(LibraryTables(spark, root))
 
 
@@ -84,7 +84,7 @@ def patron_counts(t: LibraryTables, as_of: dt.datetime, years: int = 3) -> DataF
     return p.groupBy("name", "patron_code_id").agg(F.count_distinct("patron_id").alias("patron_count"))
 
 
-def patron_counts_report(spark: SparkSession, root: str) -> DataFrame:
+def run_patron_counts(spark: SparkSession, root: str) -> DataFrame:
     return patron_counts(LibraryTables(spark, root), dt.datetime(2025, 1, 6, 12))
 
 
@@ -108,7 +108,7 @@ def shelf_location_counts(t: LibraryTables, exclude_branches: Iterable[int] | No
     return items.groupBy("name", "description").agg(F.count(F.lit(1)).alias("item_count"))
 
 
-def shelf_location_counts_report(spark: SparkSession, root: str) -> DataFrame:
+def run_shelf_location_counts(spark: SparkSession, root: str) -> DataFrame:
     return shelf_location_counts(LibraryTables(spark, root))
 
 
@@ -133,7 +133,7 @@ def shelf_location_list(t: LibraryTables, branches: Iterable[int] | None = None)
             .orderBy("organization_name", "shelf_location_id"))
 
 
-def shelf_location_list_report(spark: SparkSession, root: str) -> DataFrame:
+def run_shelf_location_list(spark: SparkSession, root: str) -> DataFrame:
     return shelf_location_list(LibraryTables(spark, root))
 
 
