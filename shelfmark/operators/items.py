@@ -478,3 +478,48 @@ def record_lookup(t: LibraryTables, entity: str, barcodes: Iterable[str] | DataF
         values = sorted({b.rstrip(" ").lower() for b in barcodes if b is not None})
         matched = records.where(fold("barcode").isin(values))
     return matched.select(F.lit(entity).alias("entity"), "record_id", "barcode")
+
+# --------------------------------------------------------------------------
+# Blocks and saved record sets, kept in tables of their own.
+
+
+def item_system_blocks(t: LibraryTables, blocks: DataFrame, descriptions: DataFrame,
+                       branch: int) -> DataFrame:
+    """A branch's items with each system circulation block and its
+    description; one row per item and block.
+
+    ``blocks``: ``(item_record_id, system_block_id)``; ``descriptions``:
+    ``(system_block_id, block_description)``.
+    """
+    items = t.item_records.where(F.col("assigned_branch_id") == branch).select(
+        "item_record_id", "barcode", "item_status_id")
+    return (items.join(blocks, "item_record_id").join(descriptions, "system_block_id", "left")
+            .select("item_record_id", "barcode", "item_status_id", "system_block_id", "block_description"))
+
+
+ITEM_OBJECT_TYPE = 3
+
+
+def record_set_items(t: LibraryTables, record_sets: DataFrame, set_members: DataFrame,
+                     owners: Iterable[int]) -> DataFrame:
+    """Items in the item record sets of the given owners, with set, owner,
+    title, author, collection, material, call number, volume, status, barcode
+    and last circulation.
+
+    ``record_sets``: ``(record_set_id, name, organization_owner_id,
+    object_type_id)``; ``set_members``: ``(record_set_id, item_record_id)``.
+    """
+    sets = record_sets.where((F.col("object_type_id") == ITEM_OBJECT_TYPE)
+                             & _in("organization_owner_id", owners)).select(
+        "record_set_id", F.col("name").alias("record_set_name"), "organization_owner_id")
+    items = t.item_records.select("item_record_id", "associated_bib_record_id", "assigned_collection_id",
+                                  "material_type_id", "call_number", "volume_number", "item_status_id",
+                                  "barcode", "last_circ_transaction_date")
+    bibs = t.bib_records.select(F.col("bibliographic_record_id").alias("associated_bib_record_id"),
+                                "browse_title", "browse_author")
+    d = sets.join(set_members, "record_set_id").join(items, "item_record_id").join(
+        bibs, "associated_bib_record_id", "left")
+    d = join_org(d, t, "organization_owner_id", "_owner", "owner_name", how="left")
+    return d.select("record_set_id", "record_set_name", "owner_name", "item_record_id", "browse_title",
+                    "browse_author", "assigned_collection_id", "material_type_id", "call_number",
+                    "volume_number", "item_status_id", "barcode", "last_circ_transaction_date")

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.periods import Period
+from shelfmark.sources.log_store import month_range_filter
 from shelfmark.sources.tables import LibraryTables
 
 HEADER_COLUMNS = (
@@ -42,9 +43,22 @@ def event_headers(t: LibraryTables, types: Iterable[int] | None = None,
         h = h.where(F.col("transaction_type_id").isin(sorted(set(types))))
     if period is not None:
         h = h.where(period.contains(date_column))
+        if date_column == "tran_client_date" and "month" in h.columns:
+            h = h.where(month_range_filter(period))
     return h
 
 
+def event_details(t: LibraryTables, subtypes: Iterable[int],
+                  period: Period | None = None) -> DataFrame:
+    """Detail rows of the listed subtypes.  From a month-partitioned log the
+    period's months are pruned before any file is read, as a detail is stored
+    in its header's month."""
+    d = t.transaction_details.where(F.col("transaction_sub_type_id").isin(sorted(set(subtypes))))
+    if period is not None and "month" in d.columns:
+        d = d.where(month_range_filter(period))
+    return d
+
+
 def decode_transactions(t: LibraryTables, types: Iterable[int] | None,
                         required: Iterable[int] = (), optional: Iterable[int] = (),
                         period: Period | None = None, dates: Iterable[int] = (),
@@ -64,11 +78,8 @@ def decode_transactions(t: LibraryTables, types: Iterable[int] | None,
     if headers is None:
         headers = event_headers(t, types, period)
     headers = headers.select(*HEADER_COLUMNS)
-    details = (
-        t.transaction_details
-        .where(F.col("transaction_sub_type_id").isin(subtypes))
-        .select("transaction_id", "transaction_sub_type_id", "num_value", "date_value")
-    )
+    details = event_details(t, subtypes, period).select(
+        "transaction_id", "transaction_sub_type_id", "num_value", "date_value")
     # With no required subtype an event carrying none of the optional ones
     # still belongs in the result, so the join must keep it.
     how = "inner" if (required or dates) else "left"
@@ -99,11 +110,8 @@ def event_values(t: LibraryTables, types: Iterable[int] | None, subtype: int,
     single-subtype decode that needs no aggregation."""
     if headers is None:
         headers = event_headers(t, types, period)
-    d = (
-        t.transaction_details
-        .where(F.col("transaction_sub_type_id") == subtype)
-        .select("transaction_id", F.col("num_value").alias("value"))
-    )
+    d = event_details(t, [subtype], period).select(
+        "transaction_id", F.col("num_value").alias("value"))
     if not keep_null:
         d = d.where(F.col("value").isNotNull())
     return headers.select(*HEADER_COLUMNS).join(d, "transaction_id")
