@@ -10,6 +10,7 @@ or key holding a third of all rows never lands whole in one task.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -349,35 +350,64 @@ WHERE h.holds > 0 AND h.holds >= 3 * coalesce(c.copies, 0)
 # ISBN duplicate clusters: connected components of the bib-ISBN graph.
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100,
-                         checkpoint_every: int = 1) -> DataFrame:
-    """``(node, component)`` for a bipartite edge list ``(key, node)``.
+def _both_ways(e: DataFrame) -> DataFrame:
+    return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
-    Min-label propagation through the keys, with a pointer-jumping step
-    (a node adopts its label's label), which shortens long chains
-    geometrically.  Each round is a few shuffles of the edge list; per-key
-    minima aggregate partially before the shuffle, so a key shared by a third
-    of all nodes costs no single task more than its share.  Labels are
-    checkpointed each round into the session's checkpoint folder to keep the
-    lineage short.  Stops when no label changes.
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Link every neighbour of u that is not smaller than u to the smallest
+    node of u's neighbourhood."""
+    d = _both_ways(e)
+    m = d.groupBy("u").agg(F.min("v").alias("_mn")).select("u", F.least("u", "_mn").alias("m"))
+    return (d.where(F.col("v") >= F.col("u")).join(m, "u")
+            .select(F.col("v").alias("u"), F.col("m").alias("v")))
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Link u and its smaller neighbours to the smallest of them."""
+    d = _both_ways(e).where(F.col("v") <= F.col("u"))
+    m = d.groupBy("u").agg(F.min("v").alias("m"))
+    return d.join(m, "u").select(F.col("v").alias("u"), "m").unionByName(
+        m.select("u", "m")).select("u", F.col("m").alias("v"))
+
+
+def _normalised(e: DataFrame) -> DataFrame:
+    return e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+
+
+def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """``(node, component)`` for a bipartite edge list ``(key, node)``; the
+    component is the smallest node id it contains.
+
+    Each key first becomes a star (every node of the key linked to the key's
+    smallest node), so a key shared by a third of all nodes yields one edge
+    per node, never all pairs.  The node graph is then contracted by
+    alternating large-star and small-star rounds (Kiveris et al., 2014), which
+    settle in O(log^2 n) rounds.  Every round is a few grouped minima and
+    joins of the edge list, distributed like any shuffle; its result is
+    written to the session's shared checkpoint folder and read back, which
+    cuts the lineage, keeps each round's plan as small as the first and lets a
+    lost executor cost at most one round.
     """
-    checkpoint_dir(edges.sparkSession)
-    edges = edges.select("key", "node").distinct()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node"))
-    for round_no in range(1, max_rounds + 1):
-        key_min = (edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("kmin")))
-        via_keys = edges.join(key_min, "key").groupBy("node").agg(F.min("kmin").alias("cand"))
-        step = (labels.join(via_keys, "node", "left")
-                .select("node", "label", F.least("label", F.coalesce("cand", "label")).alias("new")))
-        jump = step.select(F.col("node").alias("_n"), F.col("new").alias("_j"))
-        jumped = (step.join(jump, step["new"] == jump["_n"], "left")
-                  .select("node", "label", F.least("new", F.coalesce("_j", "new")).alias("new")))
-        if round_no % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
-        changed = jumped.where(F.col("new") != F.col("label")).limit(1).count()
-        labels = jumped.select("node", F.col("new").alias("label"))
+    spark = edges.sparkSession
+    work = f"{checkpoint_dir(spark).rstrip('/')}/shelfmark/components-{uuid.uuid4().hex}"
+    key_min = edges.groupBy("key").agg(F.min("node").alias("_kmin"))
+    e = edges.join(key_min, "key").select(F.col("node").alias("u"), F.col("_kmin").alias("v"))
+
+    def materialise(df: DataFrame, name: str) -> DataFrame:
+        path = f"{work}/{name}"
+        _normalised(df).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    e = materialise(e, "round-0")
+    for n in range(1, max_rounds + 1):
+        nxt = materialise(_small_star(materialise(_large_star(e), f"round-{n}-large")), f"round-{n}")
+        changed = nxt.join(e, ["u", "v"], "left_anti").limit(1).count() + \
+            e.join(nxt, ["u", "v"], "left_anti").limit(1).count()
+        e = nxt
         if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+            d = _both_ways(e)
+            return d.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.first("u")).alias("component"))
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 

@@ -91,7 +91,10 @@ def decode_transactions(t: LibraryTables, types: Iterable[int] | None,
         .alias(f"_l{s}")
         for s in subtypes
     ]
-    wide = joined.groupBy(*HEADER_COLUMNS).agg(*lists)
+    # Grouping on the event id alone lets the aggregation reuse the join's
+    # hash partitioning; the other header columns depend on it.
+    carried = [F.any_value(c).alias(c) for c in HEADER_COLUMNS if c != "transaction_id"]
+    wide = joined.groupBy("transaction_id").agg(*carried, *lists)
     for s in subtypes:
         explode = F.explode if (s in required or s in dates) else F.explode_outer
         wide = wide.withColumn(f"_e{s}", explode(F.col(f"_l{s}")))

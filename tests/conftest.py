@@ -15,7 +15,8 @@ from shelfmark.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app="shelfmark-tests", shuffle_partitions=8)
+    session = build_session("local[4]", app="shelfmark-tests", shuffle_partitions=8,
+                            **{"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
