@@ -401,9 +401,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
 
     e = materialise(e, "round-0")
     for n in range(1, max_rounds + 1):
-        nxt = materialise(_small_star(materialise(_large_star(e), f"round-{n}-large")), f"round-{n}")
-        changed = nxt.join(e, ["u", "v"], "left_anti").limit(1).count() + \
-            e.join(nxt, ["u", "v"], "left_anti").limit(1).count()
+        nxt = materialise(_small_star(_large_star(e)), f"round-{n}")
+        old = e.select("u", "v", F.lit(True).alias("_old"))
+        new = nxt.select("u", "v", F.lit(True).alias("_new"))
+        changed = (old.join(new, ["u", "v"], "full_outer")
+                   .where(F.col("_old").isNull() | F.col("_new").isNull()).limit(1).count())
         e = nxt
         if changed == 0:
             d = _both_ways(e)
@@ -415,8 +417,12 @@ def isbn_duplicate_clusters(t: LibraryTables) -> DataFrame:
     """Bibs linked directly or through chains of shared ISBNs, with the
     smallest bib id of their cluster and its size (clusters of two or more)."""
     edges = isbn_entries(t).select(F.col("isbn").alias("key"),
-                                   F.col("bibliographic_record_id").alias("node"))
-    comp = connected_components(edges)
+                                   F.col("bibliographic_record_id").alias("node")).distinct()
+    # An ISBN on a single bib links nothing, and a bib whose ISBNs are all
+    # unique forms a cluster of one, which the report leaves out; so only
+    # shared ISBNs enter the graph, which at scale removes most of it.
+    shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("_bibs")).where(F.col("_bibs") > 1)
+    comp = connected_components(edges.join(shared.select("key"), "key", "left_semi"))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (comp.join(sizes.where(F.col("cluster_size") >= 2), "component")
             .select(F.col("node").alias("bibliographic_record_id"),

@@ -12,6 +12,7 @@ the result does not depend on file order.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -50,10 +51,13 @@ def flag_broken_rows(df: DataFrame, table: str) -> DataFrame:
 
 def load_table(spark: SparkSession, source: str, table: str, out_root: str) -> tuple[int, int]:
     """Validate one table; write good rows to ``<out>/<table>.parquet`` and
-    broken ones to ``<out>/_quarantine/<table>.parquet``."""
+    broken ones to ``<out>/_quarantine/<table>.parquet``.  Returns the
+    loaded and quarantined row counts."""
     raw = spark.read.schema(SCHEMAS[table]).parquet(f"{source.rstrip('/')}/{table}.parquet")
     flagged = flag_broken_rows(raw, table).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        tally = flagged.agg(F.count(F.lit(1)).alias("n"),
+                            F.count(F.col("_reason")).alias("bad")).first()
         good = flagged.where(F.col("_reason").isNull()).drop("_reason")
         bad = flagged.where(F.col("_reason").isNotNull()).select(
             F.lit(table).alias("table_name"), F.col("_reason").alias("reason"),
@@ -62,19 +66,22 @@ def load_table(spark: SparkSession, source: str, table: str, out_root: str) -> t
         bad.write.mode("overwrite").parquet(f"{out_root}/_quarantine/{table}.parquet")
     finally:
         flagged.unpersist()
-    loaded = spark.read.parquet(f"{out_root}/{table}.parquet").count()
-    quarantined = spark.read.parquet(f"{out_root}/_quarantine/{table}.parquet").count()
+    loaded, quarantined = tally["n"] - tally["bad"], tally["bad"]
     log.info("loaded %s: %d rows, %d quarantined", table, loaded, quarantined)
     return loaded, quarantined
 
 
 def load_library_tables(spark: SparkSession, source: str, out_root: str,
-                        tables: tuple[str, ...] = LIBRARY_TABLES) -> DataFrame:
-    """Load every library table; one stats row per table."""
-    rows = []
-    for table in tables:
-        loaded, quarantined = load_table(spark, source, table, out_root)
-        rows.append((table, loaded + quarantined, loaded, quarantined))
+                        tables: tuple[str, ...] = LIBRARY_TABLES, parallel: int = 4) -> DataFrame:
+    """Load every library table; one stats row per table.
+
+    Tables are independent, so up to ``parallel`` of them are submitted as
+    concurrent Spark jobs; the small code tables then cost no extra wall
+    time next to the log.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        results = list(pool.map(lambda tb: load_table(spark, source, tb, out_root), tables))
+    rows = [(tb, lo + qu, lo, qu) for tb, (lo, qu) in zip(tables, results)]
     return spark.createDataFrame(rows, LOAD_STATS_SCHEMA)
 
 
