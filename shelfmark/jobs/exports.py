@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,20 +36,35 @@ class ExportFailed(RuntimeError):
     """One or more reports of an export job failed; the rest were written."""
 
 
+def preview(df: DataFrame, n: int = 10) -> DataFrame:
+    """The first n rows of a report, for a quick look before a full export."""
+    return df.limit(n)
+
+
+def _export_one(spark: SparkSession, report: str, build: Callable[[], DataFrame], small: bool,
+                label: str, out_root: str) -> tuple[str, str, int]:
+    file_label = f"{report}_{label}"
+    path = f"{out_root.rstrip('/')}/{file_label}"
+    export_csv(build(), path, single_file=small)
+    written = count_written(spark, path)
+    log.info("%s: %d rows written to %s", file_label, written, path)
+    return report, file_label, written
+
+
 def _run_exports(spark: SparkSession, reports: list[tuple[str, Callable[[], DataFrame], bool]],
-                 label: str, out_root: str) -> DataFrame:
+                 label: str, out_root: str, parallel: int = 4) -> DataFrame:
+    """Write every report (as concurrent Spark jobs); raise afterwards if
+    any failed."""
     rows, failures = [], []
-    for report, build, small in reports:
-        file_label = f"{report}_{label}"
-        path = f"{out_root.rstrip('/')}/{file_label}"
-        try:
-            export_csv(build(), path, single_file=small)
-            written = count_written(spark, path)
-            log.info("%s: %d rows written to %s", file_label, written, path)
-            rows.append((report, file_label, written))
-        except Exception as exc:
-            log.error("%s failed: %s", file_label, exc)
-            failures.append((file_label, exc))
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [(report, pool.submit(_export_one, spark, report, build, small, label, out_root))
+                   for report, build, small in reports]
+        for report, future in futures:
+            try:
+                rows.append(future.result())
+            except Exception as exc:
+                log.error("%s_%s failed: %s", report, label, exc)
+                failures.append((f"{report}_{label}", exc))
     if failures:
         names = ", ".join(name for name, _ in failures)
         raise ExportFailed(f"export failed for {names}") from failures[0][1]

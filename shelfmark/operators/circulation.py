@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions import codes
 from shelfmark.functions.periods import Period
 from shelfmark.plans.decode import decode_transactions, event_headers, event_values
-from shelfmark.plans.lookups import join_org
+from shelfmark.plans.lookups import branch_scope, join_org
 from shelfmark.sources.tables import LibraryTables
 
 # --------------------------------------------------------------------------
@@ -133,16 +133,11 @@ def patron_code_circulation(t: LibraryTables, period: Period,
     With no branch list the scope is every branch-level organization; a list
     is taken as given.
     """
-    scope = t.organizations
-    if branches is None:
-        scope = scope.where(F.col("organization_code_id") == codes.LEVEL_BRANCH)
-    else:
-        scope = scope.where(F.col("organization_id").isin(sorted(set(branches))))
-    scope = scope.select("organization_id", F.col("name").alias("organization_name"))
-    headers = event_headers(t, [codes.CHECKOUT], period).join(scope, "organization_id", "left_semi")
+    names = t.organizations.select("organization_id", F.col("name").alias("organization_name"))
+    headers = branch_scope(event_headers(t, [codes.CHECKOUT], period), t, "organization_id", branches)
     v = event_values(t, None, codes.SUB_PATRON_CODE, headers=headers, keep_null=True)
     return (
-        v.join(scope, "organization_id")
+        v.join(names, "organization_id")
         .select("organization_id", "organization_name", "transaction_id",
                 F.col("tran_client_date").alias("transaction_date"),
                 F.col("value").alias("patron_code"))

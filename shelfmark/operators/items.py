@@ -464,12 +464,30 @@ ORDER BY creation_date
 # Record lookup.
 
 
+RECORD_KEYS = {"item": ("item_records", "item_record_id"), "patron": ("patrons", "patron_id"),
+               "bib": ("bib_records", "bibliographic_record_id")}
+
+
+def lookup_ids(t: LibraryTables, entity: str, ids: Iterable[int] | DataFrame) -> DataFrame:
+    """The listed record ids that exist, once each, for saving as a record
+    set.  ``ids`` is a list or a DataFrame with an ``id`` column."""
+    table, key = RECORD_KEYS[entity]
+    records = t.table(table).select(F.col(key).alias("record_id"))
+    if isinstance(ids, DataFrame):
+        wanted = ids.select(F.col("id").alias("record_id"))
+        found = records.join(wanted, "record_id", "left_semi")
+    else:
+        found = records.where(F.col("record_id").isin(sorted(set(ids))))
+    return found.select(F.lit(entity).alias("entity"), "record_id").distinct()
+
+
 def record_lookup(t: LibraryTables, entity: str, barcodes: Iterable[str] | DataFrame) -> DataFrame:
     """Record ids for a list of item or patron barcodes, matched ignoring
     case and trailing blanks.  A DataFrame with a ``barcode`` column is
     matched by a semi-join, so a list of any length stays distributed."""
-    table, key = {"item": ("item_records", "item_record_id"),
-                  "patron": ("patrons", "patron_id")}[entity]
+    if entity not in ("item", "patron"):
+        raise ValueError("barcodes identify items and patrons")
+    table, key = RECORD_KEYS[entity]
     records = t.table(table).select(F.col(key).alias("record_id"), "barcode")
     if isinstance(barcodes, DataFrame):
         wanted = barcodes.select(fold("barcode").alias("_k")).where(F.col("_k").isNotNull()).distinct()

@@ -78,19 +78,24 @@ def decode_transactions(t: LibraryTables, types: Iterable[int] | None,
     if headers is None:
         headers = event_headers(t, types, period)
     headers = headers.select(*HEADER_COLUMNS)
-    details = event_details(t, subtypes, period).select(
-        "transaction_id", "transaction_sub_type_id", "num_value", "date_value")
+    detail_cols = ["transaction_id", "transaction_sub_type_id", "num_value"]
+    if dates:
+        detail_cols.append("date_value")
+    details = event_details(t, subtypes, period).select(*detail_cols)
     # With no required subtype an event carrying none of the optional ones
     # still belongs in the result, so the join must keep it.
     how = "inner" if (required or dates) else "left"
     joined = headers.join(details, "transaction_id", how)
     sub = F.col("transaction_sub_type_id")
-    lists = [
-        F.collect_list(F.when(sub == s, F.struct(F.col("num_value").alias("v"),
-                                                  F.col("date_value").alias("d"))))
-        .alias(f"_l{s}")
-        for s in subtypes
-    ]
+    def entry(s: int) -> F.Column:
+        # Only subtypes whose dates are wanted carry date_value, so the scan
+        # reads that column only when some report needs it.
+        fields = [F.col("num_value").alias("v")]
+        if s in dates:
+            fields.append(F.col("date_value").alias("d"))
+        return F.struct(*fields)
+
+    lists = [F.collect_list(F.when(sub == s, entry(s))).alias(f"_l{s}") for s in subtypes]
     # Grouping on the event id alone lets the aggregation reuse the join's
     # hash partitioning; the other header columns depend on it.
     carried = [F.any_value(c).alias(c) for c in HEADER_COLUMNS if c != "transaction_id"]

@@ -59,3 +59,17 @@ def with_shelf(items: DataFrame, t: LibraryTables, how: str = "left",
     cond = ((items["shelf_location_id"] == shelves["shelf_location_id"])
             & (items[branch_column] == shelves["_shelf_branch"]))
     return items.join(shelves, cond, how).drop(shelves["shelf_location_id"]).drop("_shelf_branch")
+
+
+def branch_scope(df: DataFrame, t: LibraryTables, column: str,
+                 branches: list[int] | None = None, level: int = 3) -> DataFrame:
+    """Rows of ``df`` whose ``column`` names an organization in scope: the
+    listed ids, or with no list every organization at ``level`` (branches).
+    A semi-join against the small organization table."""
+    scope = t.organizations
+    if branches is None:
+        scope = scope.where(F.col("organization_code_id") == level)
+    else:
+        scope = scope.where(F.col("organization_id").isin(sorted(set(branches))))
+    scope = scope.select(F.col("organization_id").alias("_scope_id"))
+    return df.join(scope, df[column] == scope["_scope_id"], "left_semi")

@@ -15,7 +15,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -36,17 +36,22 @@ LOAD_STATS_SCHEMA = StructType([
 def flag_broken_rows(df: DataFrame, table: str) -> DataFrame:
     """``df`` plus ``_reason``: NULL for a good row, else why it is broken.
 
-    The duplicate-key test is a count over a window partitioned by the key,
-    one shuffle on the key; keys are unique in healthy data, so no partition
-    is hot.
+    Duplicate keys are found by a grouped count, which combines partially
+    before the shuffle, so even a key shared by a third of the rows costs no
+    single task more than its share; only the keys seen more than once (few,
+    in any healthy load) are joined back, a join Spark broadcasts when that
+    set is small and splits by adaptive skew handling when it is not.
     """
     reasons = [F.when(F.col(c).isNull(), F.lit(f"null {c}")) for c in NOT_NULL[table]]
-    key = KEYS[table]
+    key = list(KEYS[table])
     if key:
-        copies = F.count(F.lit(1)).over(Window.partitionBy(*key))
-        reasons.append(F.when(copies > 1, F.lit("duplicate key " + ", ".join(key))))
+        repeated = (df.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies"))
+                    .where(F.col("_copies") > 1).select(*key, F.lit(True).alias("_repeated")))
+        df = df.join(repeated, key, "left")
+        reasons.append(F.when(F.col("_repeated"), F.lit("duplicate key " + ", ".join(key))))
     reason = F.coalesce(*reasons) if reasons else F.lit(None).cast("string")
-    return df.withColumn("_reason", reason)
+    out = df.withColumn("_reason", reason)
+    return out.drop("_repeated") if key else out
 
 
 def load_table(spark: SparkSession, source: str, table: str, out_root: str) -> tuple[int, int]:
@@ -58,7 +63,7 @@ def load_table(spark: SparkSession, source: str, table: str, out_root: str) -> t
     try:
         tally = flagged.agg(F.count(F.lit(1)).alias("n"),
                             F.count(F.col("_reason")).alias("bad")).first()
-        good = flagged.where(F.col("_reason").isNull()).drop("_reason")
+        good = flagged.where(F.col("_reason").isNull()).select(*raw.columns)
         bad = flagged.where(F.col("_reason").isNotNull()).select(
             F.lit(table).alias("table_name"), F.col("_reason").alias("reason"),
             F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("row_json"))
