@@ -548,3 +548,31 @@ JOIN transaction_details d ON d.transaction_id = h.transaction_id
 WHERE h.transaction_type_id IN (6033)
   AND h.tran_client_date >= TIMESTAMP '2024-01-01' AND h.tran_client_date < TIMESTAMP '2024-07-01'
 """
+
+
+def patron_code_checkout_counts(t: LibraryTables, period: Period,
+                                branches: Iterable[int] | None = None) -> DataFrame:
+    """Checkout counts by transacting branch, calendar month and logged
+    patron code: the counted form of :func:`patron_code_circulation`, for
+    annual statistics.  An event logged with two patron codes counts once
+    under each."""
+    rows = patron_code_circulation(t, period, branches)
+    return (rows.groupBy("organization_id", "organization_name",
+                         F.date_format("transaction_date", "yyyy-MM").alias("month"), "patron_code")
+            .agg(F.count_distinct("transaction_id").alias("checkouts")))
+
+
+def run_patron_code_checkout_counts(spark: SparkSession, root: str) -> DataFrame:
+    return patron_code_checkout_counts(LibraryTables(spark, root), Period("2024-01-01", "2025-01-01"))
+
+
+PATRON_CODE_CHECKOUT_COUNTS_SQL = """
+SELECT o.organization_id, o.name AS organization_name, strftime(h.tran_client_date, '%Y-%m') AS month,
+       d.num_value AS patron_code, COUNT(DISTINCT h.transaction_id) AS checkouts
+FROM transaction_headers h
+JOIN organizations o ON o.organization_id = h.organization_id AND o.organization_code_id = 3
+JOIN transaction_details d ON d.transaction_id = h.transaction_id AND d.transaction_sub_type_id = 7
+WHERE h.transaction_type_id = 6001
+  AND h.tran_client_date >= TIMESTAMP '2024-01-01' AND h.tran_client_date < TIMESTAMP '2025-01-01'
+GROUP BY 1, 2, 3, 4
+"""

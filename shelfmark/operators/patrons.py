@@ -345,3 +345,27 @@ FROM notification_queue n JOIN organizations o ON o.organization_id = n.reportin
 WHERE n.delivery_option_id = 1
 ORDER BY n.reporting_org_id
 """
+
+
+def overdue_loans_by_branch(t: LibraryTables, as_of: dt.datetime) -> DataFrame:
+    """Open loans past due at ``as_of`` per lending branch: how many, for
+    how many patrons, and the oldest due date."""
+    late = t.item_checkouts.where(F.col("due_date") < ts_lit(as_of))
+    late = join_org(late, t, "organization_id", "organization_id", "branch_name")
+    return (late.groupBy("organization_id", "branch_name")
+            .agg(F.count(F.lit(1)).alias("overdue_loans"),
+                 F.count_distinct("patron_id").alias("patrons"),
+                 F.min("due_date").alias("oldest_due_date")))
+
+
+def run_overdue_loans_by_branch(spark: SparkSession, root: str) -> DataFrame:
+    return overdue_loans_by_branch(LibraryTables(spark, root), dt.datetime(2025, 1, 6))
+
+
+OVERDUE_LOANS_BY_BRANCH_SQL = """
+SELECT o.organization_id, o.name AS branch_name, COUNT(*) AS overdue_loans,
+       COUNT(DISTINCT c.patron_id) AS patrons, min(c.due_date) AS oldest_due_date
+FROM item_checkouts c JOIN organizations o ON o.organization_id = c.organization_id
+WHERE c.due_date < TIMESTAMP '2025-01-06'
+GROUP BY 1, 2
+"""
