@@ -46,8 +46,11 @@ def month_range_filter(period: Period) -> Column:
 
 
 def _write(df: DataFrame, path: str) -> None:
-    (df.hint("rebalance", "month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
+    # Sorting each file by event id gives tight per-row-group id ranges, so
+    # lookups by transaction id skip most of a month.
+    (df.hint("rebalance", "month").sortWithinPartitions("month", "transaction_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(path))
 
 
 def partition_transaction_log(t: LibraryTables, out_root: str) -> DataFrame:
@@ -90,8 +93,10 @@ def log_store_counts(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def partitioned_tables(t: LibraryTables, out_root: str) -> LibraryTables:
-    """``t`` with the log tables replaced by the month-partitioned store."""
-    return t.with_tables(**read_log_store(t.spark, out_root))
+    """``t`` with the log tables read from the month-partitioned store."""
+    kept = {k: v for k, v in t._overrides.items()
+            if k not in ("transaction_headers", "transaction_details")}
+    return LibraryTables(t.spark, t.root, kept, log_store=out_root)
 
 
 def run_partition_transaction_log(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,12 @@ A :class:`LibraryTables` names a folder holding one Parquet dataset per table
 (``<root>/<table>.parquet``).  Nothing is read until an operator asks for a
 table, and every read applies the declared schema, so Catalyst can prune
 columns and push filters into each scan.
+
+With ``log_store`` the event log is read from the month-partitioned store
+written by :func:`shelfmark.sources.log_store.partition_transaction_log`.
+Every period report then prunes both headers and details to the period's
+months before any file is opened; at scale that is the difference between
+shuffling the period's details and shuffling the whole log's.
 """
 
 from __future__ import annotations
@@ -11,6 +17,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfmark.sources.schemas import SCHEMAS
 
@@ -25,10 +32,11 @@ class LibraryTables:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None,
-                 overrides: dict[str, DataFrame] | None = None):
+                 overrides: dict[str, DataFrame] | None = None, log_store: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self._overrides = dict(overrides or {})
+        self.log_store = log_store.rstrip("/") if log_store else None
 
     def path(self, name: str) -> str:
         if self.root is None:
@@ -38,11 +46,14 @@ class LibraryTables:
     def table(self, name: str) -> DataFrame:
         if name in self._overrides:
             return self._overrides[name]
+        if self.log_store and name in ("transaction_headers", "transaction_details"):
+            schema = StructType([*SCHEMAS[name].fields, StructField("month", StringType(), True)])
+            return self.spark.read.schema(schema).parquet(f"{self.log_store}/{name}")
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def with_tables(self, **frames: DataFrame) -> "LibraryTables":
         merged = {**self._overrides, **frames}
-        return LibraryTables(self.spark, self.root, merged)
+        return LibraryTables(self.spark, self.root, merged, self.log_store)
 
     # Shorthands, one per table.
     @cached_property

@@ -68,7 +68,7 @@ def test_log_store_counts_rerun_and_pruning(spark, tmp_path):
     assert sorted(tuple(r) for r in wide.select("transaction_id", "value_6", "value_38").collect()) == [
         (2, 20, 20), (2, 20, 20)]
     plan = wide._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "month" in plan
+    assert plan.count("PartitionFilters: [isnotnull(month") == 2, plan
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
@@ -128,3 +128,15 @@ def test_flagship_over_loaded_tables_equals_raw(spark, sf001, tmp_path):
     typed = circulation.circ_transactions(LibraryTables(spark, out), period)
     assert raw.count() == typed.count()
     assert raw.exceptAll(typed).count() == 0
+
+
+def test_reports_over_the_month_store_equal_the_raw_log(spark, sf001, tmp_path):
+    raw = LibraryTables(spark, sf001)
+    partition_transaction_log(raw, str(tmp_path / "log"))
+    stored = LibraryTables(spark, sf001, log_store=str(tmp_path / "log"))
+    period = Period("2024-07-01", "2025-01-01")
+    for build in (lambda t: circulation.circ_transactions(t, period),
+                  lambda t: circulation.top_titles(t, period, 40, [11]),
+                  lambda t: circulation.transaction_detail_listing(t, types=[6033], period=period)):
+        a, b = build(raw), build(stored)
+        assert a.count() == b.count() and a.exceptAll(b).count() == 0
