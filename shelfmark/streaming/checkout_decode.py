@@ -2,20 +2,26 @@
 
 Headers and details arrive as two streams of files, and a detail may arrive
 before or after its header.  The two streams are read as one (a union of both
-shapes), so one micro-batch at a time:
-
-1. lands its headers and details in a raw store, one folder per batch id, so a
-   replayed batch overwrites its own folder and nothing doubles;
-2. finds the calendar months (of client time) of the checkouts the batch
-   touched, from the stored headers;
-3. rebuilds those months of the wide table from everything stored so far with
-   the same widening as the batch reports, replacing exactly those month
-   partitions.
-
-A month's rows only grow as details arrive, so rebuilding whole months keeps
-the table equal to the batch decode of all data read so far, whatever the
-order of arrival.  Progress lives in the stream checkpoint; a restart resumes
-with the first unfinished batch.
+shapes) and handled one micro-batch at a time:
+
+1. The batch's headers are stored by calendar month of client time (``month``)
+   and batch id.
+2. Its details, together with those still waiting for their header, are
+   matched to the stored headers: a detail whose header is known is filed
+   under the header's month; the rest stay pending, in a small set rewritten
+   per batch.
+3. The months that received headers or details are rebuilt from their own
+   partitions with the same widening as the batch reports, replacing exactly
+   those month partitions of the wide table.
+
+A batch therefore reads the header index, the pending details and the months
+it touched, never the whole detail history.  Every output of batch ``b`` is
+written under ``batch=b`` (or rebuilt from such outputs), so a replayed batch
+overwrites what it wrote before and nothing doubles.  A month's rows only grow
+as details arrive, so rebuilding whole months keeps the table equal to the
+batch decode of everything read so far, whatever the order of arrival.
+Progress lives in the stream checkpoint; a restart resumes with the first
+unfinished batch.
 """
 
 from __future__ import annotations
@@ -24,6 +30,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shelfmark.functions import codes
 from shelfmark.operators.circulation import DECODE_OPTIONAL, DECODE_REQUIRED, decode_transaction_log
@@ -33,31 +40,73 @@ from shelfmark.sources.tables import LibraryTables
 
 HEADER_FIELDS = [f.name for f in SCHEMAS["transaction_headers"].fields]
 DETAIL_FIELDS = [f.name for f in SCHEMAS["transaction_details"].fields]
+_PARTS = [StructField("month", StringType(), True), StructField("batch", LongType(), True)]
+STORED_HEADERS = StructType([*SCHEMAS["transaction_headers"].fields, *_PARTS])
+STORED_DETAILS = StructType([*SCHEMAS["transaction_details"].fields, *_PARTS])
 
 
-def _tagged(df: DataFrame, kind: str) -> DataFrame:
-    return df.withColumn("_kind", F.lit(kind))
+def _paths(store: str) -> dict[str, str]:
+    return {"headers": f"{store}/headers", "details": f"{store}/details",
+            "pending": f"{store}/pending", "wide": f"{store}/wide"}
 
 
-def _store_paths(store: str) -> dict[str, str]:
-    return {"headers": f"{store}/headers", "details": f"{store}/details", "wide": f"{store}/wide"}
+def _write_parts(df: DataFrame, path: str, parts: list[str]) -> None:
+    # Rebalancing on the partition columns writes one file per month (split
+    # further by adaptive execution when a month is large) instead of one per
+    # task and month.
+    (df.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(path))
 
 
 def rebuild_months(spark: SparkSession, store: str, months: Iterable[str],
                    types: Iterable[int], required: Iterable[int], optional: Iterable[int]) -> None:
-    """Rebuild the given months of the wide table from the raw store."""
+    """Rebuild the given months of the wide table from their stored
+    headers and details (both pruned to those month partitions)."""
     months = sorted(set(months))
     if not months:
         return
-    paths = _store_paths(store)
-    headers = (spark.read.schema(SCHEMAS["transaction_headers"]).parquet(paths["headers"])
-               .where(F.col("transaction_type_id").isin(list(types)))
-               .where(header_month().isin(months)))
-    details = spark.read.schema(SCHEMAS["transaction_details"]).parquet(paths["details"])
+    p = _paths(store)
+    types = list(types)
+    headers = (spark.read.schema(STORED_HEADERS).parquet(p["headers"])
+               .where(F.col("month").isin(months) & F.col("transaction_type_id").isin(types)))
+    details = spark.read.schema(STORED_DETAILS).parquet(p["details"]).where(F.col("month").isin(months))
     t = LibraryTables(spark, overrides={"transaction_headers": headers, "transaction_details": details})
     wide = decode_transaction_log(t, types, None, required, optional).withColumn("month", header_month())
-    (wide.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(paths["wide"]))
+    _write_parts(wide, p["wide"], ["month"])
+
+
+def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str,
+                  types: list[int], required: list[int], optional: list[int]) -> list[str]:
+    """Store one micro-batch and rebuild the months it touched; returns them."""
+    p = _paths(store)
+    batch = batch.persist()
+    try:
+        headers = (batch.where(F.col("_kind") == "h").select(*HEADER_FIELDS)
+                   .withColumn("month", header_month()).withColumn("batch", F.lit(batch_id).cast("long")))
+        _write_parts(headers, p["headers"], ["month", "batch"])
+        arrived = batch.where(F.col("_kind") == "d").select(*DETAIL_FIELDS)
+        waiting = arrived
+        if batch_id > 0:
+            previous = spark.read.schema(SCHEMAS["transaction_details"]).parquet(
+                f"{p['pending']}/batch={batch_id - 1}")
+            waiting = arrived.unionByName(previous)
+        index = spark.read.schema(STORED_HEADERS).parquet(p["headers"]).select("transaction_id", "month")
+        known = waiting.join(index, "transaction_id").withColumn("batch", F.lit(batch_id).cast("long"))
+        _write_parts(known, p["details"], ["month", "batch"])
+        (waiting.join(index, "transaction_id", "left_anti")
+         .write.mode("overwrite").parquet(f"{p['pending']}/batch={batch_id}"))
+        # The months one batch touches are few (bounded by the calendar),
+        # so they come to the driver as a short list of partition names.
+        stored = spark.read.schema(STORED_HEADERS).parquet(p["headers"])
+        touched = (stored.where(F.col("batch") == batch_id).select("month")
+                   .unionByName(spark.read.schema(STORED_DETAILS).parquet(p["details"])
+                                .where(F.col("batch") == batch_id).select("month"))
+                   .distinct())
+        months = [r[0] for r in touched.collect()]
+    finally:
+        batch.unpersist()
+    rebuild_months(spark, store, months, types, required, optional)
+    return months
 
 
 def start_checkout_decode_stream(spark: SparkSession, header_landing: str, detail_landing: str,
@@ -72,36 +121,20 @@ def start_checkout_decode_stream(spark: SparkSession, header_landing: str, detai
                .option("maxFilesPerTrigger", max_files_per_trigger).parquet(header_landing))
     details = (spark.readStream.schema(SCHEMAS["transaction_details"])
                .option("maxFilesPerTrigger", max_files_per_trigger).parquet(detail_landing))
-    both = _tagged(headers, "h").unionByName(_tagged(details, "d"), allowMissingColumns=True)
-    paths = _store_paths(store)
-
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            (batch.where(F.col("_kind") == "h").select(*HEADER_FIELDS)
-             .write.mode("overwrite").parquet(f"{paths['headers']}/batch={epoch_id}"))
-            (batch.where(F.col("_kind") == "d").select(*DETAIL_FIELDS)
-             .write.mode("overwrite").parquet(f"{paths['details']}/batch={epoch_id}"))
-            touched = batch.select("transaction_id").distinct()
-            stored = (spark.read.schema(SCHEMAS["transaction_headers"]).parquet(paths["headers"])
-                      .where(F.col("transaction_type_id").isin(types)))
-            # The months one batch touches are few (bounded by the calendar),
-            # so they come to the driver as a short list of partition names.
-            months = [r[0] for r in stored.join(touched, "transaction_id", "left_semi")
-                      .select(header_month().alias("m")).distinct().collect()]
-        finally:
-            batch.unpersist()
-        rebuild_months(spark, store, months, types, required, optional)
-
-    writer = (both.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process))
+    both = (headers.withColumn("_kind", F.lit("h"))
+            .unionByName(details.withColumn("_kind", F.lit("d")), allowMissingColumns=True))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        process_batch(spark, batch, batch_id, store, types, required, optional)
+
+    writer = both.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_wide_checkouts(spark: SparkSession, store: str) -> DataFrame:
-    path = _store_paths(store)["wide"]
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(_paths(store)["wide"])
     cols = ["transaction_id", "transaction_type_id", "organization_id", "staff_id", "workstation_id",
             "tran_client_date"] + [f"value_{s}" for s in [*DECODE_REQUIRED, *DECODE_OPTIONAL]]
     return df.select(*cols)
