@@ -80,30 +80,28 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: s
     """Store one micro-batch and rebuild the months it touched; returns them."""
     p = _paths(store)
     batch = batch.persist()
+    matched = None
     try:
         headers = (batch.where(F.col("_kind") == "h").select(*HEADER_FIELDS)
                    .withColumn("month", header_month()).withColumn("batch", F.lit(batch_id).cast("long")))
         _write_parts(headers, p["headers"], ["month", "batch"])
-        arrived = batch.where(F.col("_kind") == "d").select(*DETAIL_FIELDS)
-        waiting = arrived
+        waiting = batch.where(F.col("_kind") == "d").select(*DETAIL_FIELDS)
         if batch_id > 0:
-            previous = spark.read.schema(SCHEMAS["transaction_details"]).parquet(
-                f"{p['pending']}/batch={batch_id - 1}")
-            waiting = arrived.unionByName(previous)
+            waiting = waiting.unionByName(spark.read.schema(SCHEMAS["transaction_details"]).parquet(
+                f"{p['pending']}/batch={batch_id - 1}"))
         index = spark.read.schema(STORED_HEADERS).parquet(p["headers"]).select("transaction_id", "month")
-        known = waiting.join(index, "transaction_id").withColumn("batch", F.lit(batch_id).cast("long"))
+        matched = waiting.join(index, "transaction_id", "left").persist()
+        known = matched.where(F.col("month").isNotNull()).withColumn("batch", F.lit(batch_id).cast("long"))
         _write_parts(known, p["details"], ["month", "batch"])
-        (waiting.join(index, "transaction_id", "left_anti")
+        (matched.where(F.col("month").isNull()).select(*DETAIL_FIELDS)
          .write.mode("overwrite").parquet(f"{p['pending']}/batch={batch_id}"))
         # The months one batch touches are few (bounded by the calendar),
         # so they come to the driver as a short list of partition names.
-        stored = spark.read.schema(STORED_HEADERS).parquet(p["headers"])
-        touched = (stored.where(F.col("batch") == batch_id).select("month")
-                   .unionByName(spark.read.schema(STORED_DETAILS).parquet(p["details"])
-                                .where(F.col("batch") == batch_id).select("month"))
-                   .distinct())
+        touched = headers.select("month").unionByName(known.select("month")).distinct()
         months = [r[0] for r in touched.collect()]
     finally:
+        if matched is not None:
+            matched.unpersist()
         batch.unpersist()
     rebuild_months(spark, store, months, types, required, optional)
     return months
