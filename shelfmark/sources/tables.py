@@ -32,16 +32,19 @@ class LibraryTables:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None,
-                 overrides: dict[str, DataFrame] | None = None, log_store: str | None = None):
+                 overrides: dict[str, DataFrame] | None = None, log_store: str | None = None,
+                 format: str = "parquet", options: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self._overrides = dict(overrides or {})
         self.log_store = log_store.rstrip("/") if log_store else None
+        self.format = format
+        self.options = dict(options or {})
 
     def path(self, name: str) -> str:
         if self.root is None:
             raise KeyError(f"table {name!r} has no folder and no override")
-        return f"{self.root}/{name}.parquet"
+        return f"{self.root}/{name}.{self.format}"
 
     def table(self, name: str) -> DataFrame:
         if name in self._overrides:
@@ -49,11 +52,12 @@ class LibraryTables:
         if self.log_store and name in ("transaction_headers", "transaction_details"):
             schema = StructType([*SCHEMAS[name].fields, StructField("month", StringType(), True)])
             return self.spark.read.schema(schema).parquet(f"{self.log_store}/{name}")
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        reader = self.spark.read.schema(SCHEMAS[name]).options(**self.options)
+        return reader.format(self.format).load(self.path(name))
 
     def with_tables(self, **frames: DataFrame) -> "LibraryTables":
         merged = {**self._overrides, **frames}
-        return LibraryTables(self.spark, self.root, merged, self.log_store)
+        return LibraryTables(self.spark, self.root, merged, self.log_store, self.format, self.options)
 
     # Shorthands, one per table.
     @cached_property

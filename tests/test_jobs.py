@@ -140,3 +140,23 @@ def test_reports_over_the_month_store_equal_the_raw_log(spark, sf001, tmp_path):
                   lambda t: circulation.transaction_detail_listing(t, types=[6033], period=period)):
         a, b = build(raw), build(stored)
         assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_tables_read_other_formats_with_declared_types(spark, sf001, tmp_path):
+    raw = LibraryTables(spark, sf001)
+    raw.organizations.write.mode("overwrite").orc(str(tmp_path / "organizations.orc"))
+    orc = LibraryTables(spark, str(tmp_path), format="orc")
+    assert orc.organizations.schema == raw.organizations.schema
+    assert orc.organizations.exceptAll(raw.organizations).count() == 0
+
+
+def test_typed_casts_to_the_declared_schema(spark):
+    from shelfmark.sources.jdbc import typed
+    df = spark.createDataFrame([("7", "20", "3", "Main", None, None, "x")],
+                               "organization_id string, parent_organization_id string, "
+                               "organization_code_id string, name string, display_name string, "
+                               "abbreviation string, extra string")
+    out = typed(df, "organizations")
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["int", "int", "int", "string", "string",
+                                                                      "string"]
+    assert out.first().organization_id == 7
