@@ -7,9 +7,11 @@ per subtype reads and shuffles the largest table once per column; instead the
 details are filtered to the wanted subtypes, joined once to the headers that
 pass the type and period filters (so the period prunes the details before the
 shuffle, helped by Spark's runtime bloom filter), and gathered per event with
-one ``collect_list`` per subtype.  The join and the aggregation share the
+one ``collect_list`` per subtype.  The join and the aggregations share the
 hash partitioning on ``transaction_id``, so the whole widening costs a single
-exchange of each input.
+exchange of each input.  Exact copies of a detail row are counted rather than
+collected, so even a group of copies holding a third of the log becomes one
+row with a count before any list is built.
 
 Multiplicity matches a join per subtype: every combination of an event's values
 gives a row, so a subtype logged twice doubles the event's rows; an event
@@ -86,11 +88,17 @@ def decode_transactions(t: LibraryTables, types: Iterable[int] | None,
     # still belongs in the result, so the join must keep it.
     how = "inner" if (required or dates) else "left"
     joined = headers.join(details, "transaction_id", how)
+    # Exact copies of a detail row are counted, not carried: the count per
+    # (event, subtype, value) runs on the join's partitioning, so it adds no
+    # shuffle, and a group of copies of any size becomes one row.
+    value_cols = ["transaction_sub_type_id", "num_value", *(["date_value"] if dates else [])]
+    counted = joined.groupBy(*HEADER_COLUMNS, *value_cols).agg(F.count(F.lit(1)).alias("_n"))
     sub = F.col("transaction_sub_type_id")
+
     def entry(s: int) -> F.Column:
         # Only subtypes whose dates are wanted carry date_value, so the scan
         # reads that column only when some report needs it.
-        fields = [F.col("num_value").alias("v")]
+        fields = [F.col("num_value").alias("v"), F.col("_n").alias("n")]
         if s in dates:
             fields.append(F.col("date_value").alias("d"))
         return F.struct(*fields)
@@ -99,10 +107,15 @@ def decode_transactions(t: LibraryTables, types: Iterable[int] | None,
     # Grouping on the event id alone lets the aggregation reuse the join's
     # hash partitioning; the other header columns depend on it.
     carried = [F.any_value(c).alias(c) for c in HEADER_COLUMNS if c != "transaction_id"]
-    wide = joined.groupBy("transaction_id").agg(*carried, *lists)
+    wide = counted.groupBy("transaction_id").agg(*carried, *lists)
     for s in subtypes:
         explode = F.explode if (s in required or s in dates) else F.explode_outer
         wide = wide.withColumn(f"_e{s}", explode(F.col(f"_l{s}")))
+    # Each combination stands for the product of its values' copy counts.
+    copies = F.lit(1).cast("long")
+    for s in subtypes:
+        copies = copies * F.coalesce(F.col(f"_e{s}.n"), F.lit(1).cast("long"))
+    wide = wide.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
     out = [F.col(c) for c in HEADER_COLUMNS]
     for s in [*required, *optional]:
         out.append(F.col(f"_e{s}.v").alias(f"value_{s}"))

@@ -18,6 +18,9 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a skewed join partition even when that costs one more shuffle
+    # afterwards; partial aggregation then runs before that shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     # Large scan splits and shuffle partitions sized by data, not by count:
     # adaptive execution coalesces small shuffle partitions toward 256 MB and

@@ -104,3 +104,16 @@ def test_matches_a_join_per_subtype_on_random_logs(spark, seed):
     for req, opt, per in [([6, 38], [7, 60], period), ([38], [], None), ([6, 7, 60], [38], period)]:
         got = _spark_rows(decode_transactions(t, [6001], required=req, optional=opt, period=per), req, opt)
         assert got == _brute_force(headers, details, {6001}, req, opt, per)
+
+
+def test_a_large_group_of_copies_keeps_its_multiplicity(spark):
+    headers = [{"transaction_id": 1, "transaction_type_id": 6001, "organization_id": 20, "staff_id": 1,
+                "transaction_date": ts(2024, 7, 1), "tran_client_date": ts(2024, 7, 1)}]
+    details = ([{"transaction_id": 1, "transaction_sub_type_id": 38, "num_value": 5}] * 300
+               + [{"transaction_id": 1, "transaction_sub_type_id": 6, "num_value": 9}] * 2
+               + [{"transaction_id": 1, "transaction_sub_type_id": 6, "num_value": None}])
+    t = tables(spark, transaction_headers=headers, transaction_details=details)
+    d = decode_transactions(t, [6001], required=[6, 38], optional=[7])
+    counts = {(r.value_6, r.value_38, r.value_7): r["count"]
+              for r in d.groupBy("value_6", "value_38", "value_7").count().collect()}
+    assert counts == {(9, 5, None): 600, (None, 5, None): 300}
