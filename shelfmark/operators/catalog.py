@@ -173,9 +173,15 @@ def held_marc_search(t: LibraryTables, tag: int, subfield: str, pattern: str,
     bibs = t.bib_records
     if created_after is not None:
         bibs = bibs.where(F.col("creation_date") > ts_lit(created_after))
-    rows = rows.join(bibs.select("bibliographic_record_id"), "bibliographic_record_id")
-    items = t.item_records.select(F.col("associated_bib_record_id").alias("bibliographic_record_id"))
-    return rows.join(items, "bibliographic_record_id").select("bibliographic_record_id")
+    # One row per (matching subfield row, item) pair: both sides are counted
+    # per bib before the join, so a bib with very many items or matches is
+    # one row on each side and the pairs are only counted out at the end.
+    matches = (rows.join(bibs.select("bibliographic_record_id"), "bibliographic_record_id")
+               .groupBy("bibliographic_record_id").agg(F.count(F.lit(1)).alias("_m")))
+    pairs = matches.join(items_per_bib(t), "bibliographic_record_id")
+    return pairs.select("bibliographic_record_id",
+                        F.explode(F.sequence(F.lit(1).cast("long"), F.col("_m") * F.col("item_count")))
+                        .alias("_pair")).select("bibliographic_record_id")
 
 
 def run_held_marc_search(spark: SparkSession, root: str) -> DataFrame:
@@ -372,10 +378,15 @@ def control_field_mismatch(t: LibraryTables, prefix: str, expected_materials: It
         F.lower("data").startswith(prefix.lower()))
     for p in exclude_prefixes or ():
         fields = fields.where(~F.lower("data").startswith(p.lower()))
+    # Copies of a field row are counted per bib first, so repeated rows do
+    # not multiply the join; the count restores them in the output.
+    fields = (fields.groupBy("bibliographic_record_id", F.col("data").alias("field_data"))
+              .agg(F.count(F.lit(1)).alias("_copies")))
     ctx = item_context(t).where(~_in("material_type_id", expected_materials))
-    return ctx.join(fields.select("bibliographic_record_id", F.col("data").alias("field_data")),
-                    "bibliographic_record_id").select(
-        "item_record_id", "bibliographic_record_id", "material_type_id", "field_data")
+    return (ctx.join(fields, "bibliographic_record_id")
+            .select("item_record_id", "bibliographic_record_id", "material_type_id", "field_data",
+                    F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_copy"))
+            .select("item_record_id", "bibliographic_record_id", "material_type_id", "field_data"))
 
 
 def run_control_field_mismatch(spark: SparkSession, root: str) -> DataFrame:
