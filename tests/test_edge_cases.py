@@ -1,4 +1,4 @@
-"""Hand-built cases for the catalogue, item, lending and reference rules."""
+"""Hand-built cases for the catalogue, item, lending and configuration-data rules."""
 
 from __future__ import annotations
 

@@ -27,6 +27,7 @@ def _write_raw(spark, root, **rows):
 
 def test_loader_quarantines_null_and_duplicate_keys(spark, tmp_path):
     raw, out = str(tmp_path / "raw"), str(tmp_path / "out")
+    # Patrons made up for the test, including deliberately broken rows.
     people = [
         {"patron_id": 1, "organization_id": 20, "patron_code_id": 1, "record_status_id": 1,
          "registration_date": ts(2020, 1, 1), "patron_full_name": "  Kept, As Stored "},
