@@ -541,3 +541,26 @@ def record_set_items(t: LibraryTables, record_sets: DataFrame, set_members: Data
     return d.select("record_set_id", "record_set_name", "owner_name", "item_record_id", "browse_title",
                     "browse_author", "assigned_collection_id", "material_type_id", "call_number",
                     "volume_number", "item_status_id", "barcode", "last_circ_transaction_date")
+
+
+def items_added_by_collection(t: LibraryTables, period: Period) -> DataFrame:
+    """Non-ILL items created in the period per assigned branch, collection
+    and calendar month, for acquisition statistics."""
+    items = t.item_records.where(~F.col("ill_flag") & period.contains("creation_date"))
+    items = join_org(items, t, "assigned_branch_id", "assigned_branch_id", "branch_name")
+    return (items.groupBy("assigned_branch_id", "branch_name", "assigned_collection_id",
+                          F.date_format("creation_date", "yyyy-MM").alias("month"))
+            .agg(F.count(F.lit(1)).alias("items_added")))
+
+
+def run_items_added_by_collection(spark: SparkSession, root: str) -> DataFrame:
+    return items_added_by_collection(LibraryTables(spark, root), Period("2024-01-01", "2025-01-01"))
+
+
+ITEMS_ADDED_BY_COLLECTION_SQL = """
+SELECT i.assigned_branch_id, o.name AS branch_name, i.assigned_collection_id,
+       strftime(i.creation_date, '%Y-%m') AS month, COUNT(*) AS items_added
+FROM item_records i JOIN organizations o ON o.organization_id = i.assigned_branch_id
+WHERE NOT i.ill_flag AND i.creation_date >= TIMESTAMP '2024-01-01' AND i.creation_date < TIMESTAMP '2025-01-01'
+GROUP BY 1, 2, 3, 4
+"""

@@ -121,3 +121,32 @@ def test_hold_fill_times_and_no_show_scores(spark):
     assert [(r.hold_id, r.past_holds, r.past_no_shows) for r in scores] == [(400, 2, 1)]
     # Brute force: base 1/2; code rate (1 + 0.5) / (2 + 1); patron rate (1 + 0.5) / (2 + 1).
     assert scores[0].no_show_risk == pytest.approx(0.5)
+
+
+def test_no_show_score_ranks_habitual_no_shows_first(spark):
+    # Made-up history: patrons 1-3 never collect held items, patrons 4-6 always do.
+    headers, details, tid = [], [], 0
+
+    def hold(hold_id, patron, when, unclaimed):
+        nonlocal tid
+        kinds = [(6006, when)] + ([(6008, when + dt.timedelta(days=8))] if unclaimed else [])
+        for kind, at in kinds:
+            tid += 1
+            headers.append({"transaction_id": tid, "transaction_type_id": kind, "organization_id": 20,
+                            "staff_id": 1, "transaction_date": at, "tran_client_date": at})
+            details.extend({"transaction_id": tid, "transaction_sub_type_id": s, "num_value": v}
+                           for s, v in [(233, hold_id), (6, patron), (38, 1000 + hold_id)])
+
+    hold_id = 0
+    for patron in range(1, 7):
+        for k in range(6):
+            hold_id += 1
+            hold(hold_id, patron, ts(2024, 1 + k, 3), unclaimed=patron <= 3)
+        hold_id += 1
+        hold(hold_id, patron, ts(2024, 12, 28), unclaimed=False)  # still waiting on the shelf
+    people = [{"patron_id": p, "organization_id": 20, "patron_code_id": 1, "record_status_id": 1,
+               "registration_date": ts(2020, 1, 1)} for p in range(1, 7)]
+    t = tables(spark, transaction_headers=headers, transaction_details=details, patrons=people)
+    scores = {r.patron_id: r.no_show_risk for r in analytics.hold_no_show_risk(t, dt.datetime(2025, 1, 1)).collect()}
+    assert sorted(scores) == [1, 2, 3, 4, 5, 6]
+    assert min(scores[p] for p in (1, 2, 3)) > 0.5 > max(scores[p] for p in (4, 5, 6))
