@@ -46,3 +46,23 @@ def test_catalogue_audits_use_semi_and_anti_joins(spark, sf001):
     t = LibraryTables(spark, sf001)
     assert "LeftAnti" in _plan(catalog.missing_marc_tags(t, [264, 300, 650], branch=20))
     assert "LeftAnti" in _plan(catalog.orphan_bibs(t))
+
+
+def test_widening_shuffles_each_input_once_when_nothing_is_broadcast(spark, sf001):
+    """With every table too large to broadcast, the widening exchanges the
+    headers and the details once each, both on the event id; the copy count
+    and the per-event lists reuse that partitioning."""
+    from shelfmark.plans.decode import decode_transactions
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = decode_transactions(LibraryTables(spark, sf001), [6001], required=[7, 123, 125, 38, 60],
+                                 period=Period("2024-07-01", "2025-01-01"))
+        plan = _plan(df)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    exchanges = re.findall(r"Exchange (\w+)\(([^)]*)\)", plan)
+    assert len(exchanges) == 2, plan
+    assert all(kind == "hashpartitioning" and args.startswith("transaction_id") for kind, args in exchanges)
