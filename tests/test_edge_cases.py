@@ -193,3 +193,69 @@ def test_orphan_and_single_copy_bibs(spark):
     counts = {r.bibliographic_record_id: r.item_count for r in catalog.bib_item_counts(t).collect()}
     assert counts == {1: 1, 2: 2, 3: 0, 4: 0}
     assert catalog.branch_exclusive_bibs(t, 20).where(F.col("bibliographic_record_id") == 99).count() == 1
+
+
+def test_password_resets_join_requests_to_updated_patrons(spark):
+    from shelfmark.operators import patrons as pat
+    people = [{"patron_id": p, "organization_id": b, "patron_code_id": 1, "record_status_id": 1,
+               "registration_date": ts(2020, 1, 1), "update_date": u, "barcode": f"P{p}"}
+              for p, b, u in [(1, 20, ts(2024, 3, 1)), (2, 20, ts(2024, 3, 1)), (3, 21, ts(2024, 3, 1)),
+                              (4, 20, ts(2023, 3, 1))]]
+    # Reset requests made up for the test.
+    resets = spark.createDataFrame(
+        [("a", 1, ts(2024, 3, 2)), ("b", 1, ts(2024, 3, 5)), ("c", 3, ts(2024, 3, 2)), ("d", 4, ts(2023, 3, 2))],
+        "reset_request_id string, patron_id long, expiration_date timestamp_ntz")
+    t = tables(spark, organizations=ORGS, patrons=people)
+    got = [(r.patron_id, r.reset_requests, r.last_reset_expiry, r.branch_name)
+           for r in pat.password_resets(t, resets, 20, Period("2024-01-01", "2025-01-01")).collect()]
+    assert got == [(1, 2, ts(2024, 3, 5), "Central")]
+    assert pat.password_resets(t, resets, 20, Period("2024-01-01", "2025-01-01"),
+                               as_of=dt.datetime(2026, 2, 1)).count() == 0
+
+
+def test_record_set_items_keeps_item_sets_of_the_owners(spark):
+    sets = spark.createDataFrame([(1, "Weeding", 20, 3), (2, "Patrons", 20, 27), (3, "Other", 21, 3)],
+                                 "record_set_id long, name string, organization_owner_id int, object_type_id int")
+    members = spark.createDataFrame([(1, 10), (1, 11), (2, 10), (3, 10)], "record_set_id long, item_record_id long")
+    t = tables(spark, organizations=ORGS, bib_records=[_bib(1)], item_records=[_item(10, 1), _item(11, 2)])
+    got = sorted((r.record_set_id, r.item_record_id, r.owner_name, r.browse_title)
+                 for r in items.record_set_items(t, sets, members, [20]).collect())
+    assert got == [(1, 10, "Central", "Title 1"), (1, 11, "Central", None)]
+
+
+def test_item_system_blocks_and_templates(spark):
+    blocks = spark.createDataFrame([(10, 1), (10, 2), (11, 1), (12, 1)], "item_record_id long, system_block_id int")
+    names = spark.createDataFrame([(1, "Item in transit")], "system_block_id int, block_description string")
+    t = tables(spark, organizations=ORGS, shelf_locations=SHELVES,
+               item_records=[_item(10, 1), _item(11, 1, assigned_branch_id=21), _item(12, 1)])
+    got = sorted((r.item_record_id, r.system_block_id, r.block_description)
+                 for r in items.item_system_blocks(t, blocks, names, 20).collect())
+    assert got == [(10, 1, "Item in transit"), (10, 2, None), (12, 1, "Item in transit")]
+    templates = spark.createDataFrame(
+        [(5, "Adult book", 20, 20, 1, 1)],
+        "item_template_id int, name string, organization_owner_id int, assigned_branch_id int, "
+        "shelf_location_id int, material_type_id int")
+    for c in ("assigned_collection_id", "loan_period_code_id", "fine_code_id", "statistical_code_id"):
+        templates = templates.withColumn(c, F.lit(None).cast("int"))
+    for c in ("call_number_prefix", "classification_number", "cutter_number", "call_number_suffix"):
+        templates = templates.withColumn(c, F.lit(None).cast("string"))
+    for c in ("holdable", "holdable_by_branch", "loanable_outside_system"):
+        templates = templates.withColumn(c, F.lit(True))
+    row = reference_data.item_templates(t, templates, 20).first()
+    assert (row.branch, row.shelf_location) == ("20--Central", "1--Adult Fiction")
+
+
+def test_loan_limits_and_report_subscriptions(spark):
+    limits = spark.createDataFrame([(20, 1, 1, 50, 20), (20, 1, 2, 10, 5), (20, 2, 1, 5, 1), (21, 1, 1, 9, 9)],
+                                   "organization_id int, patron_code_id int, material_type_id int, "
+                                   "max_items int, max_request_items int")
+    materials = spark.createDataFrame([(1, "Book")], "material_type_id int, material_type string")
+    t = tables(spark, organizations=ORGS)
+    got = [(r.material_type_id, r.material_type, r.max_items, r.organization_name)
+           for r in reference_data.loan_limit_list(t, limits, 20, 1, materials).collect()]
+    assert got == [(1, "Book", 50, "Central"), (2, None, 10, "Central")]
+    # Report-server users and subscriptions made up for the test.
+    users = spark.createDataFrame([("DOMAIN\\jsmith",), ("DOMAIN\\akhan",)], "user_name string")
+    subs = spark.createDataFrame([("s1", "u1"), ("s2", "u2")], "subscription_id string, owner_id string")
+    assert [r.user_name for r in reference_data.report_users(users, "%smith%").collect()] == ["DOMAIN\\jsmith"]
+    assert [r.subscription_id for r in reference_data.report_subscriptions(subs, "u2").collect()] == ["s2"]
