@@ -117,3 +117,20 @@ def test_a_large_group_of_copies_keeps_its_multiplicity(spark):
     counts = {(r.value_6, r.value_38, r.value_7): r["count"]
               for r in d.groupBy("value_6", "value_38", "value_7").count().collect()}
     assert counts == {(9, 5, None): 600, (None, 5, None): 300}
+
+
+def test_network_and_local_checkouts_are_disjoint_for_single_type_events(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from shelfmark.operators import circulation
+    from shelfmark.sources.tables import LibraryTables
+
+    t = LibraryTables(spark, sf001)
+    period = Period("2024-07-01", "2025-01-01")
+    single = (t.transaction_details.where(F.col("transaction_sub_type_id") == 145)
+              .groupBy("transaction_id").agg(F.count_distinct("num_value").alias("n"))
+              .where(F.col("n") == 1).select("transaction_id"))
+    net = circulation.network_checkouts(t, period).select("transaction_id").join(single, "transaction_id", "left_semi")
+    loc = circulation.local_checkouts(t, period).select("transaction_id").join(single, "transaction_id", "left_semi")
+    assert net.count() > 0 and loc.count() > 0
+    assert net.intersect(loc).count() == 0
