@@ -86,3 +86,21 @@ def test_isbn_key(spark):
     df = spark.createDataFrame([("  9780306406157 (pbk.) ",), ("978030640615x",), ("   ",), (None,)], "d string")
     got = [r.k for r in df.select(isbn_key("d").alias("k")).collect()]
     assert got == ["9780306406157", "978030640615X", None, None]
+
+
+def test_reports_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from shelfmark.operators import analytics, circulation, patrons
+    from shelfmark.sources.tables import LibraryTables
+
+    t = LibraryTables(spark, sf001)
+    builds = [lambda: circulation.circ_transactions(t, Period("2024-07-01", "2025-01-01")),
+              lambda: patrons.address_checks(t), lambda: analytics.branch_monthly_activity(t),
+              lambda: analytics.hold_fill_times(t)]
+    before = [sorted(map(tuple, b().collect()), key=repr) for b in builds]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        after = [sorted(map(tuple, b().collect()), key=repr) for b in builds]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
