@@ -57,21 +57,36 @@ def flag_broken_rows(df: DataFrame, table: str) -> DataFrame:
 def load_table(spark: SparkSession, source: str, table: str, out_root: str) -> tuple[int, int]:
     """Validate one table; write good rows to ``<out>/<table>.parquet`` and
     broken ones to ``<out>/_quarantine/<table>.parquet``.  Returns the
-    loaded and quarantined row counts."""
+    loaded and quarantined row counts.
+
+    A keyed table's flags need a shuffle on the key, so they are cached and
+    counted while cached; a keyless table's flags are plain filters, so it is
+    scanned once per output instead of cached (the largest table, the log's
+    details, has no key) and its counts come from the written files.
+    """
     raw = spark.read.schema(SCHEMAS[table]).parquet(f"{source.rstrip('/')}/{table}.parquet")
-    flagged = flag_broken_rows(raw, table).persist(StorageLevel.MEMORY_AND_DISK)
+    keyed = bool(KEYS[table])
+    flagged = flag_broken_rows(raw, table)
+    if keyed:
+        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    good_path, bad_path = f"{out_root}/{table}.parquet", f"{out_root}/_quarantine/{table}.parquet"
     try:
-        tally = flagged.agg(F.count(F.lit(1)).alias("n"),
-                            F.count(F.col("_reason")).alias("bad")).first()
         good = flagged.where(F.col("_reason").isNull()).select(*raw.columns)
         bad = flagged.where(F.col("_reason").isNotNull()).select(
             F.lit(table).alias("table_name"), F.col("_reason").alias("reason"),
             F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("row_json"))
-        good.write.mode("overwrite").parquet(f"{out_root}/{table}.parquet")
-        bad.write.mode("overwrite").parquet(f"{out_root}/_quarantine/{table}.parquet")
+        if keyed:
+            tally = flagged.agg(F.count(F.lit(1)).alias("n"), F.count(F.col("_reason")).alias("bad")).first()
+        good.write.mode("overwrite").parquet(good_path)
+        bad.write.mode("overwrite").parquet(bad_path)
     finally:
-        flagged.unpersist()
-    loaded, quarantined = tally["n"] - tally["bad"], tally["bad"]
+        if keyed:
+            flagged.unpersist()
+    if keyed:
+        loaded, quarantined = tally["n"] - tally["bad"], tally["bad"]
+    else:
+        loaded = spark.read.parquet(good_path).count()
+        quarantined = spark.read.parquet(bad_path).count()
     log.info("loaded %s: %d rows, %d quarantined", table, loaded, quarantined)
     return loaded, quarantined
 
