@@ -66,3 +66,24 @@ def test_widening_shuffles_each_input_once_when_nothing_is_broadcast(spark, sf00
     exchanges = re.findall(r"Exchange (\w+)\(([^)]*)\)", plan)
     assert len(exchanges) == 2, plan
     assert all(kind == "hashpartitioning" and args.startswith("transaction_id") for kind, args in exchanges)
+
+
+def test_code_tables_are_broadcast_by_size_without_hints(spark, sf001):
+    """No report hints a broadcast; Spark broadcasts the organization table
+    because its measured size is under the threshold, and falls back to a
+    sort-merge join when the threshold is lowered below it."""
+    df = circulation.circ_transactions(LibraryTables(spark, sf001), Period("2024-07-01", "2025-01-01"))
+    assert "ResolvedHint" not in df._jdf.queryExecution().analyzed().toString()
+    df.write.format("noop").mode("overwrite").save()
+    final = _formatted(df)
+    assert final.count("BroadcastHashJoin") >= 3
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    saved_aqe = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(circulation.circ_transactions(LibraryTables(spark, sf001), Period("2024-07-01", "2025-01-01")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+        spark.conf.set("spark.sql.adaptive.enabled", saved_aqe)
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
