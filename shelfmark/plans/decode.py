@@ -92,7 +92,9 @@ def decode_transactions(t: LibraryTables, types: Iterable[int] | None,
     # (event, subtype, value) runs on the join's partitioning, so it adds no
     # shuffle, and a group of copies of any size becomes one row.
     value_cols = ["transaction_sub_type_id", "num_value", *(["date_value"] if dates else [])]
-    counted = joined.groupBy(*HEADER_COLUMNS, *value_cols).agg(F.count(F.lit(1)).alias("_n"))
+    header_rest = [c for c in HEADER_COLUMNS if c != "transaction_id"]
+    counted = joined.groupBy("transaction_id", *value_cols).agg(
+        *[F.any_value(c).alias(c) for c in header_rest], F.count(F.lit(1)).alias("_n"))
     sub = F.col("transaction_sub_type_id")
 
     def entry(s: int) -> F.Column:
@@ -106,7 +108,7 @@ def decode_transactions(t: LibraryTables, types: Iterable[int] | None,
     lists = [F.collect_list(F.when(sub == s, entry(s))).alias(f"_l{s}") for s in subtypes]
     # Grouping on the event id alone lets the aggregation reuse the join's
     # hash partitioning; the other header columns depend on it.
-    carried = [F.any_value(c).alias(c) for c in HEADER_COLUMNS if c != "transaction_id"]
+    carried = [F.any_value(c).alias(c) for c in header_rest]
     wide = counted.groupBy("transaction_id").agg(*carried, *lists)
     for s in subtypes:
         explode = F.explode if (s in required or s in dates) else F.explode_outer
