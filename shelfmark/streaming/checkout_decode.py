@@ -50,11 +50,16 @@ def _paths(store: str) -> dict[str, str]:
             "pending": f"{store}/pending", "wide": f"{store}/wide"}
 
 
-def _write_parts(df: DataFrame, path: str, parts: list[str]) -> None:
+def _write_parts(df: DataFrame, path: str, parts: list[str], sort_by: list[str] | None = None) -> None:
     # Rebalancing on the partition columns writes one file per month (split
     # further by adaptive execution when a month is large) instead of one per
     # task and month.
-    (df.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    df = df.hint("rebalance", *parts)
+    if sort_by:
+        # Sorted files carry tight min/max statistics per row group, so range
+        # filters on the sort column skip most of the data pages.
+        df = df.sortWithinPartitions(*parts, *sort_by)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(path))
 
 
@@ -84,13 +89,26 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: s
     try:
         headers = (batch.where(F.col("_kind") == "h").select(*HEADER_FIELDS)
                    .withColumn("month", header_month()).withColumn("batch", F.lit(batch_id).cast("long")))
-        _write_parts(headers, p["headers"], ["month", "batch"])
-        waiting = batch.where(F.col("_kind") == "d").select(*DETAIL_FIELDS)
+        _write_parts(headers, p["headers"], ["month", "batch"], ["transaction_id"])
+        arrived = batch.where(F.col("_kind") == "d").select(*DETAIL_FIELDS)
+        stored = spark.read.schema(STORED_HEADERS).parquet(p["headers"])
+        # Newly arrived details may belong to any stored header, but only to
+        # one inside their own id range.  The range goes to the scan as a
+        # pushed filter, and the sorted header files' row-group statistics let
+        # it skip the months outside it, so this read follows the batch rather
+        # than the whole stored log.
+        lo, hi = arrived.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+        in_range = (stored.where(F.col("transaction_id").between(lo, hi)) if lo is not None
+                    else stored.where(F.lit(False)))
+        matched = arrived.join(in_range.select("transaction_id", "month"), "transaction_id", "left")
         if batch_id > 0:
-            waiting = waiting.unionByName(spark.read.schema(SCHEMAS["transaction_details"]).parquet(
-                f"{p['pending']}/batch={batch_id - 1}"))
-        index = spark.read.schema(STORED_HEADERS).parquet(p["headers"]).select("transaction_id", "month")
-        matched = waiting.join(index, "transaction_id", "left").persist()
+            # Pending details already missed every header stored before this
+            # batch, so only this batch's headers (one partition) can match them.
+            pending = spark.read.schema(SCHEMAS["transaction_details"]).parquet(
+                f"{p['pending']}/batch={batch_id - 1}")
+            fresh = stored.where(F.col("batch") == batch_id).select("transaction_id", "month")
+            matched = matched.unionByName(pending.join(fresh, "transaction_id", "left"))
+        matched = matched.persist()
         known = matched.where(F.col("month").isNotNull()).withColumn("batch", F.lit(batch_id).cast("long"))
         _write_parts(known, p["details"], ["month", "batch"])
         (matched.where(F.col("month").isNull()).select(*DETAIL_FIELDS)
