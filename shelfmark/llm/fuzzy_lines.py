@@ -98,11 +98,10 @@ def remove_near_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     dropped = (places.join(first, "_group").where("_place > _first")
                .groupBy(F.col("_place._row").alias("_row")).agg(F.collect_set("_place._no").alias("_gone")))
     split = F.split("_text", "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "_gone")
     joined = keyed.join(dropped, "_row", "left").withColumns({
         "n_lines": F.coalesce(F.size(split), F.lit(0)).cast("bigint"), "n_removed": F.coalesce(F.size("_gone"), F.lit(0)).cast("bigint"),
         "_kept": F.when(F.col("_gone").isNull(), F.col("_text")).otherwise(
-            F.array_join(F.transform(left, lambda i: F.get(split, i)), "\n"))})
+            F.array_join(F.filter(split, lambda line, i: ~F.array_contains("_gone", i)), "\n"))})
     return joined.select(*[F.col("_kept").alias(c) if c.lower() == "text" else F.col(f"`{c}`") for c in names],
                          "n_lines", "n_removed")
 
