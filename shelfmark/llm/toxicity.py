@@ -12,6 +12,7 @@ The voters and both models are fitted on a bounded sample of labelled rows
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
@@ -149,8 +150,8 @@ def train(texts: list[str], toxic: list[int]) -> Model:
     y = np.array(toxic, dtype=bool)
     words = [set(re.findall(LETTERS, t.lower())) for t in texts]
     # Copies of a text would make its rare words look telling; copies, near
-    # ones too, mostly share their longest word.
-    first = {(max(w, key=lambda x: (len(x), x), default=""), y[i]): i for i, w in reversed(list(enumerate(words)))}
+    # ones too, mostly share their longest words.
+    first = {(*heapq.nlargest(3, w, key=lambda x: (len(x), x)), y[i]): i for i, w in reversed(list(enumerate(words)))}
     apart = sorted(first.values())
     model = Model(find_voters([words[i] for i in apart], y[apart]), np.zeros(0), -5.0)
     counts = model.counts(texts)
