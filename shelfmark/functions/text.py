@@ -1,9 +1,9 @@
 """Text matching and formatting helpers, all built from Spark expressions.
 
 The library system compares text without regard to case and, for equality,
-without trailing blanks.  SQL ``LIKE`` patterns may carry character classes
-such as ``[0-9]``, which Spark's own ``like`` treats literally; those are
-rewritten to an anchored regular expression.
+without trailing blanks.  Call-number patterns may carry character classes such as
+``[0-9]``, which Spark's own ``like`` treats literally; those are rewritten to
+an anchored regular expression.
 """
 
 from __future__ import annotations
@@ -43,22 +43,23 @@ def like_to_regex(pattern: str) -> str:
         else:
             out.append(re.escape(ch))
         i += 1
-    return "(?is)^" + "".join(out) + "$"
+    return "(?isu)^" + "".join(out) + "$"
 
 
-def like_ci(c: Column | str, pattern: str) -> Column:
+def like_ci(c: Column | str, pattern: str, classes: bool = False) -> Column:
     """Case-insensitive SQL LIKE, exact when the pattern has no wildcard.
 
-    Plain patterns use ``ilike`` (which Catalyst simplifies to prefix, suffix
-    or contains tests); patterns with a character class go through ``rlike``.
+    Only ``%`` and ``_`` are special, and with ``classes`` also ``[...]``.
+    Patterns without a class use ``ilike``, which Catalyst simplifies to
+    prefix, suffix or contains tests.
     """
-    if "[" in pattern:
+    if classes and "[" in pattern:
         return _col(c).rlike(like_to_regex(pattern))
-    return _col(c).ilike(pattern)
+    return _col(c).ilike(pattern.replace("\\", "\\\\"))
 
 
-def like_any(c: Column | str, patterns: list[str]) -> Column:
-    tests = [like_ci(c, p) for p in patterns]
+def like_any(c: Column | str, patterns: list[str], classes: bool = False) -> Column:
+    tests = [like_ci(c, p, classes) for p in patterns]
     if not tests:
         return F.lit(False)
     out = tests[0]

@@ -10,6 +10,7 @@ or key holding a third of all rows never lands whole in one task.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,13 +39,14 @@ def _held_items(t: LibraryTables) -> DataFrame:
 # Approximate counts.
 
 
-def approx_distinct_borrowers(t: LibraryTables, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_borrowers(t: LibraryTables, log_k: int = 14) -> DataFrame:
     """Approximate distinct borrowers per branch and month over the whole
-    log (HyperLogLog++ with relative standard deviation ``rsd``)."""
+    log (HyperLogLog sketches of ``2 ** log_k`` registers; small groups are
+    exact)."""
     headers = event_headers(t, [codes.CHECKOUT]).where(F.col("tran_client_date").isNotNull())
     v = event_values(t, None, codes.SUB_PATRON, headers=headers)
     return (v.groupBy("organization_id", _month("tran_client_date").alias("month"))
-            .agg(F.approx_count_distinct("value", rsd).cast("double").alias("borrowers_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("value", log_k)).cast("double").alias("borrowers_estimate")))
 
 
 def run_approx_distinct_borrowers(spark: SparkSession, root: str) -> DataFrame:
@@ -375,7 +377,7 @@ def _normalised(e: DataFrame) -> DataFrame:
     return e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for a bipartite edge list ``(key, node)``; the
     component is the smallest node id it contains.
 
@@ -387,30 +389,34 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     joins of the edge list, distributed like any shuffle; its result is
     written to the session's shared checkpoint folder and read back, which
     cuts the lineage, keeps each round's plan as small as the first and lets a
-    lost executor cost at most one round.
+    lost executor cost at most one round; the files of the round before are then
+    removed.
     """
     spark = edges.sparkSession
     work = f"{checkpoint_dir(spark).rstrip('/')}/shelfmark/components-{uuid.uuid4().hex}"
     key_min = edges.groupBy("key").agg(F.min("node").alias("_kmin"))
     e = edges.join(key_min, "key").select(F.col("node").alias("u"), F.col("_kmin").alias("v"))
 
-    def materialise(df: DataFrame, name: str) -> DataFrame:
-        path = f"{work}/{name}"
-        _normalised(df).write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-
-    e = materialise(e, "round-0")
-    for n in range(1, max_rounds + 1):
-        nxt = materialise(_small_star(_large_star(e)), f"round-{n}")
-        old = e.select("u", "v", F.lit(True).alias("_old"))
-        new = nxt.select("u", "v", F.lit(True).alias("_new"))
-        changed = (old.join(new, ["u", "v"], "full_outer")
-                   .where(F.col("_old").isNull() | F.col("_new").isNull()).limit(1).count())
-        e = nxt
-        if changed == 0:
-            d = _both_ways(e)
-            return d.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.first("u")).alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    def materialise(df: DataFrame, n: int) -> tuple[DataFrame, tuple]:
+        """The stored round and a fingerprint of its edges."""
+        _normalised(df).write.parquet(f"{work}/round-{n}")
+        stored = spark.read.schema(df.schema).parquet(f"{work}/round-{n}")
+        edge = F.xxhash64("u", "v")
+        return stored, tuple(stored.agg(F.count(F.lit(1)), F.bit_xor(edge), F.sum(edge % (1 << 31))).first())
+
+    def discard(n: int) -> None:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{work}/round-{n}")
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+    e, mark = materialise(e, 0)
+    for n in itertools.count(1):
+        e, new = materialise(_small_star(_large_star(e)), n)
+        discard(n - 1)
+        if new == mark:
+            break
+        mark = new
+    return (_both_ways(e).groupBy(F.col("u").alias("node"))
+            .agg(F.least(F.min("v"), F.first("u")).alias("component")))
 
 
 def isbn_duplicate_clusters(t: LibraryTables) -> DataFrame:
@@ -453,11 +459,15 @@ FROM reach GROUP BY x HAVING COUNT(DISTINCT y) >= 2
 # Hold no-show risk.
 
 
+NOT_COLLECTED = (codes.HOLD_UNCLAIMED, codes.HOLD_EXPIRED, codes.HOLD_CANCELLED)
+
+
 def hold_outcomes(t: LibraryTables, as_of: dt.datetime, shelf_days: int = 14) -> DataFrame:
     """Per hold id that reached the hold shelf (a 6006 event) before
     ``as_of - shelf_days``: the patron, the item, when it was held, and
-    whether it went unclaimed (a 6008 event)."""
-    v = decode_transactions(t, [codes.HOLD_HELD, codes.HOLD_UNCLAIMED],
+    whether it ended without the patron collecting it: unclaimed, expired or
+    cancelled after it was put on the shelf."""
+    v = decode_transactions(t, [codes.HOLD_HELD, *NOT_COLLECTED],
                             required=[codes.SUB_HOLD_REQUEST],
                             optional=[codes.SUB_PATRON, codes.SUB_ITEM, codes.SUB_PICKUP_BRANCH])
     v = v.where(F.col("value_233").isNotNull() & F.col("tran_client_date").isNotNull()
@@ -468,8 +478,8 @@ def hold_outcomes(t: LibraryTables, as_of: dt.datetime, shelf_days: int = 14) ->
         F.max(F.when(held, F.col("value_6"))).alias("patron_id"),
         F.max(F.when(held, F.col("value_38"))).alias("item_record_id"),
         F.max(F.when(held, F.col("value_130"))).alias("pickup_branch_id"),
-        F.max((F.col("transaction_type_id") == codes.HOLD_UNCLAIMED).cast("int")).alias("no_show"),
-    ).where(F.col("held_at").isNotNull() & F.col("patron_id").isNotNull())
+        F.max(F.when(~held, F.col("tran_client_date"))).alias("_ended"),
+    ).withColumn("no_show", F.coalesce(F.col("_ended") >= F.col("held_at"), F.lit(False)).cast("int")).drop("_ended").where(F.col("held_at").isNotNull() & F.col("patron_id").isNotNull())
     cutoff = trailing_days(as_of, shelf_days).start
     return per.withColumn("resolved", (F.col("no_show") == 1) | (F.col("held_at") < ts_lit(cutoff)))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.periods import Period, add_months, ts_lit
 from shelfmark.functions.text import like_ci
+from shelfmark.plans.copies import repeat_rows
 from shelfmark.plans.catalog import (
     bib_item_counts,
     isbn_entries,
@@ -179,9 +180,7 @@ def held_marc_search(t: LibraryTables, tag: int, subfield: str, pattern: str,
     matches = (rows.join(bibs.select("bibliographic_record_id"), "bibliographic_record_id")
                .groupBy("bibliographic_record_id").agg(F.count(F.lit(1)).alias("_m")))
     pairs = matches.join(items_per_bib(t), "bibliographic_record_id")
-    return pairs.select("bibliographic_record_id",
-                        F.explode(F.sequence(F.lit(1).cast("long"), F.col("_m") * F.col("item_count")))
-                        .alias("_pair")).select("bibliographic_record_id")
+    return repeat_rows(pairs.select("bibliographic_record_id", (F.col("_m") * F.col("item_count")).alias("_pairs")), "_pairs")
 
 
 def run_held_marc_search(spark: SparkSession, root: str) -> DataFrame:
@@ -383,10 +382,8 @@ def control_field_mismatch(t: LibraryTables, prefix: str, expected_materials: It
     fields = (fields.groupBy("bibliographic_record_id", F.col("data").alias("field_data"))
               .agg(F.count(F.lit(1)).alias("_copies")))
     ctx = item_context(t).where(~_in("material_type_id", expected_materials))
-    return (ctx.join(fields, "bibliographic_record_id")
-            .select("item_record_id", "bibliographic_record_id", "material_type_id", "field_data",
-                    F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_copy"))
-            .select("item_record_id", "bibliographic_record_id", "material_type_id", "field_data"))
+    return repeat_rows(ctx.join(fields, "bibliographic_record_id").select(
+        "item_record_id", "bibliographic_record_id", "material_type_id", "field_data", "_copies"), "_copies")
 
 
 def run_control_field_mismatch(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions import codes
 from shelfmark.functions.periods import Period
-from shelfmark.plans.decode import decode_transactions, event_headers, event_values
+from shelfmark.plans.decode import decode_transactions, event_details, event_headers, event_values
 from shelfmark.plans.lookups import branch_scope, join_org
 from shelfmark.sources.tables import LibraryTables
 
@@ -44,7 +44,7 @@ def circ_transactions(t: LibraryTables, period: Period) -> DataFrame:
         "patron_branch_id", "patron_branch", "item_branch_id", "item_branch",
         F.col("value_38").alias("item_record"),
         F.col("value_60").alias("item_stat_code"),
-    ).orderBy("transaction_branch", "patron_code")
+    ).orderBy("transaction_branch", "patron_code", "transaction_id", "item_record")
 
 
 def run_circ_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -135,7 +135,7 @@ def patron_code_circulation(t: LibraryTables, period: Period,
     """
     names = t.organizations.select("organization_id", F.col("name").alias("organization_name"))
     headers = branch_scope(event_headers(t, [codes.CHECKOUT], period), t, "organization_id", branches)
-    v = event_values(t, None, codes.SUB_PATRON_CODE, headers=headers, keep_null=True)
+    v = event_values(t, None, codes.SUB_PATRON_CODE, period, headers, keep_null=True)
     return (
         v.join(names, "organization_id")
         .select("organization_id", "organization_name", "transaction_id",
@@ -258,13 +258,12 @@ def distinct_borrowers(t: LibraryTables, period: Period, by: str, values: Iterab
     if branches is not None:
         headers = headers.where(F.col("organization_id").isin(sorted(set(branches))))
     chosen = (
-        t.transaction_details
-        .where((F.col("transaction_sub_type_id") == subtype)
-               & F.col("num_value").isin(sorted(set(values))))
+        event_details(t, [subtype], period)
+        .where(F.col("num_value").isin(sorted(set(values))))
         .select("transaction_id")
     )
     headers = headers.join(chosen, "transaction_id", "left_semi")
-    patrons = event_values(t, None, codes.SUB_PATRON, headers=headers, keep_null=True)
+    patrons = event_values(t, None, codes.SUB_PATRON, period, headers, keep_null=True)
     patrons = join_org(patrons, t, "organization_id", "organization_id", "library")
     return patrons.groupBy("library").agg(F.count_distinct("value").alias("distinct_patrons"))
 
@@ -307,7 +306,7 @@ def item_circulation(t: LibraryTables, owning_branch: int, period: Period) -> Da
         .groupBy(*keys)
         .agg(F.count_distinct("transaction_id").alias("checkouts"))
         .select("checkouts", *keys)
-        .orderBy(F.desc("checkouts"))
+        .orderBy(F.desc("checkouts"), "barcode", "browse_title", "call_number")
     )
 
 
@@ -522,9 +521,7 @@ def transaction_detail_listing(t: LibraryTables, types: Iterable[int] | None = N
                                ids: Iterable[int] | None = None) -> DataFrame:
     """The long log: every detail row with its header, filtered."""
     h = event_headers(t, types, period)
-    d = t.transaction_details
-    if subtypes is not None:
-        d = d.where(F.col("transaction_sub_type_id").isin(sorted(set(subtypes))))
+    d = event_details(t, subtypes, period)
     if ids is not None:
         ids = sorted(set(ids))
         h = h.where(F.col("transaction_id").isin(ids))

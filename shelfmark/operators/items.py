@@ -100,7 +100,7 @@ def call_number_search(t: LibraryTables, branch: int, patterns: Iterable[str],
     patterns may hold ``[0-9]``-style classes; case is ignored."""
     items = t.item_records.where(
         (F.col("record_status_id") == codes.RECORD_FINAL) & (F.col("assigned_branch_id") == branch)
-        & like_any("call_number", list(patterns)))
+        & like_any("call_number", list(patterns), classes=True))
     if collection is not None:
         items = items.where(F.col("assigned_collection_id") == collection)
     if exclude_materials:

@@ -332,7 +332,7 @@ def notice_queue(t: LibraryTables, delivery_option: int = codes.DELIVERY_MAIL) -
     q = t.notification_queue.where(F.col("delivery_option_id") == delivery_option)
     q = join_org(q, t, "reporting_org_id", "reporting_org_id", "abbreviation", name_column="abbreviation")
     return (q.select("reporting_org_id", "abbreviation", "delivery_option_id", "creation_date")
-            .orderBy("reporting_org_id"))
+            .orderBy("reporting_org_id", "creation_date"))
 
 
 def run_notice_queue(spark: SparkSession, root: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.periods import Period
+from shelfmark.plans.copies import repeat_rows
 from shelfmark.sources.log_store import month_range_filter
 from shelfmark.sources.tables import LibraryTables
 
@@ -50,12 +51,14 @@ def event_headers(t: LibraryTables, types: Iterable[int] | None = None,
     return h
 
 
-def event_details(t: LibraryTables, subtypes: Iterable[int],
+def event_details(t: LibraryTables, subtypes: Iterable[int] | None,
                   period: Period | None = None) -> DataFrame:
     """Detail rows of the listed subtypes.  From a month-partitioned log the
     period's months are pruned before any file is read, as a detail is stored
     in its header's month."""
-    d = t.transaction_details.where(F.col("transaction_sub_type_id").isin(sorted(set(subtypes))))
+    d = t.transaction_details
+    if subtypes is not None:
+        d = d.where(F.col("transaction_sub_type_id").isin(sorted(set(subtypes))))
     if period is not None and "month" in d.columns:
         d = d.where(month_range_filter(period))
     return d
@@ -117,7 +120,7 @@ def decode_transactions(t: LibraryTables, types: Iterable[int] | None,
     copies = F.lit(1).cast("long")
     for s in subtypes:
         copies = copies * F.coalesce(F.col(f"_e{s}.n"), F.lit(1).cast("long"))
-    wide = wide.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
+    wide = repeat_rows(wide.withColumn("_copies", copies), "_copies")
     out = [F.col(c) for c in HEADER_COLUMNS]
     for s in [*required, *optional]:
         out.append(F.col(f"_e{s}.v").alias(f"value_{s}"))

@@ -16,13 +16,15 @@ holding a third of the log is written by many tasks.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfmark.functions.periods import Period
 from shelfmark.sources.schemas import SCHEMAS
-from shelfmark.sources.storage import shared_dir
+from shelfmark.sources.storage import current_load, finish_load, shared_dir
 from shelfmark.sources.tables import LibraryTables
 
 UNKNOWN_MONTH = "unknown"
@@ -49,26 +51,33 @@ def _write(df: DataFrame, path: str) -> None:
     # Sorting each file by event id gives tight per-row-group id ranges, so
     # lookups by transaction id skip most of a month.
     (df.hint("rebalance", "month").sortWithinPartitions("month", "transaction_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(path))
+     .write.partitionBy("month").parquet(path))
 
 
 def partition_transaction_log(t: LibraryTables, out_root: str) -> DataFrame:
-    """Write headers and details by month; one count row per stored month."""
+    """Write headers and details by month; one count row per stored month.
+
+    Every run writes a folder of its own below ``out_root``, which replaces the
+    earlier ones for readers once it is complete.
+    """
+    load = uuid.uuid4().hex
+    folder = f"{out_root}/{load}"
     spark = t.spark
     headers = t.transaction_headers.withColumn("month", header_month())
     months = headers.select("transaction_id", "month")
     details = t.transaction_details.join(months, "transaction_id", "left").withColumn(
         "month", F.coalesce(F.col("month"), F.lit(ORPHAN_MONTH)))
-    _write(headers, f"{out_root}/transaction_headers")
-    _write(details.where(F.col("month") != ORPHAN_MONTH), f"{out_root}/transaction_details")
+    _write(headers, f"{folder}/transaction_headers")
+    _write(details.where(F.col("month") != ORPHAN_MONTH), f"{folder}/transaction_details")
     (details.where(F.col("month") == ORPHAN_MONTH).drop("month")
-     .write.mode("overwrite").parquet(f"{out_root}/orphan_details"))
+     .write.parquet(f"{folder}/orphan_details"))
+    finish_load(spark, out_root, load)
     return log_store_counts(spark, out_root)
 
 
 def read_log_store(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
     """The stored headers and details, each with its ``month`` column."""
+    out_root = current_load(spark, out_root)
     return {
         "transaction_headers": spark.read.schema(_with_month(SCHEMAS["transaction_headers"]))
         .parquet(f"{out_root}/transaction_headers"),
@@ -82,7 +91,7 @@ def log_store_counts(spark: SparkSession, out_root: str) -> DataFrame:
     store = read_log_store(spark, out_root)
     h = store["transaction_headers"].groupBy("month").agg(F.count(F.lit(1)).alias("headers"))
     d = store["transaction_details"].groupBy("month").agg(F.count(F.lit(1)).alias("details"))
-    orphans = (spark.read.schema(SCHEMAS["transaction_details"]).parquet(f"{out_root}/orphan_details")
+    orphans = (spark.read.schema(SCHEMAS["transaction_details"]).parquet(f"{current_load(spark, out_root)}/orphan_details")
                .agg(F.count(F.lit(1)).alias("details"))
                .where(F.col("details") > 0)
                .select(F.lit(ORPHAN_MONTH).alias("month"), F.lit(0).cast("bigint").alias("headers"),

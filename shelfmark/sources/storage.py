@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from pyspark.sql import functions as F
+
 from shelfmark.session import checkpoint_dir
 
 
@@ -17,3 +19,17 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A stable folder below the session's shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return "/".join([base, "shelfmark", *parts])
+
+
+def finish_load(spark: SparkSession, root: str, load: str) -> None:
+    """Record that the folder ``<root>/<load>`` is complete, which makes it the
+    current one."""
+    (spark.range(1).select(F.lit(load).alias("load"), F.current_timestamp().alias("finished"))
+     .write.mode("append").parquet(f"{root}/loads"))
+
+
+def current_load(spark: SparkSession, root: str) -> str:
+    """Folder of the latest complete load below ``root``."""
+    latest = (spark.read.schema("load string, finished timestamp").parquet(f"{root}/loads")
+              .agg(F.max_by("load", "finished")).first()[0])
+    return f"{root}/{latest}"

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfmark.sources.schemas import SCHEMAS
+from shelfmark.sources.storage import current_load
 
 
 class LibraryTables:
@@ -46,12 +47,16 @@ class LibraryTables:
             raise KeyError(f"table {name!r} has no folder and no override")
         return f"{self.root}/{name}.{self.format}"
 
+    @cached_property
+    def _current_log(self) -> str:
+        return current_load(self.spark, self.log_store)
+
     def table(self, name: str) -> DataFrame:
         if name in self._overrides:
             return self._overrides[name]
         if self.log_store and name in ("transaction_headers", "transaction_details"):
             schema = StructType([*SCHEMAS[name].fields, StructField("month", StringType(), True)])
-            return self.spark.read.schema(schema).parquet(f"{self.log_store}/{name}")
+            return self.spark.read.schema(schema).parquet(f"{self._current_log}/{name}")
         reader = self.spark.read.schema(SCHEMAS[name]).options(**self.options)
         return reader.format(self.format).load(self.path(name))
 

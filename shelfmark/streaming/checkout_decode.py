@@ -150,7 +150,12 @@ def start_checkout_decode_stream(spark: SparkSession, header_landing: str, detai
 
 
 def read_wide_checkouts(spark: SparkSession, store: str) -> DataFrame:
-    df = spark.read.parquet(_paths(store)["wide"])
+    # Declared rather than inferred: the table has no files until a checkout is
+    # decoded.
+    empty = LibraryTables(spark, overrides={k: spark.createDataFrame([], SCHEMAS[k])
+                                            for k in ("transaction_headers", "transaction_details")})
+    schema = decode_transaction_log(empty, [codes.CHECKOUT], None, DECODE_REQUIRED, DECODE_OPTIONAL).schema
+    df = spark.read.schema(schema).parquet(_paths(store)["wide"])
     cols = ["transaction_id", "transaction_type_id", "organization_id", "staff_id", "workstation_id",
             "tran_client_date"] + [f"value_{s}" for s in [*DECODE_REQUIRED, *DECODE_OPTIONAL]]
     return df.select(*cols)

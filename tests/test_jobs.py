@@ -62,6 +62,10 @@ def test_log_store_counts_rerun_and_pruning(spark, tmp_path):
     for _ in range(2):
         counts = {r.month: (r.headers, r.details) for r in partition_transaction_log(t, out).collect()}
         assert counts == {"2024-06": (1, 2), "2024-07": (1, 3), "unknown": (1, 2), "orphan": (0, 2)}
+    fewer = tables(spark, transaction_headers=h[1:2], transaction_details=d[:4])
+    counts = {r.month: (r.headers, r.details) for r in partition_transaction_log(fewer, str(tmp_path / "log")).collect()}
+    assert counts == {"2024-07": (1, 2), "orphan": (0, 2)}
+    partition_transaction_log(t, out)
     stored = partitioned_tables(t, out)
     period = Period("2024-07-01", "2024-08-01")
     wide = decode_transactions(stored, [6001], required=[6, 38], period=period)

@@ -14,6 +14,7 @@ from shelfmark.functions.periods import (
     previous_month,
     trailing_months,
 )
+from shelfmark.plans import copies
 from shelfmark.functions.text import isbn_key, like_ci, like_to_regex, us_currency
 
 D = dt.datetime
@@ -64,9 +65,9 @@ def test_adjacent_periods_neither_overlap_nor_gap(spark):
 
 def test_like_with_character_classes(spark):
     df = spark.createDataFrame([("E 13x",), ("e 13x",), ("E 12x",), (None,)], "c string")
-    got = [r.m for r in df.select(like_ci("c", "E [0-9][3-6]%").alias("m")).collect()]
+    got = [r.m for r in df.select(like_ci("c", "E [0-9][3-6]%", classes=True).alias("m")).collect()]
     assert got == [True, True, False, None]
-    assert like_to_regex("a_b%") == "(?is)^a.b.*$"
+    assert like_to_regex("a_b%") == "(?isu)^a.b.*$"
 
 
 def test_like_without_wildcard_is_exact_ignoring_case(spark):
@@ -104,3 +105,17 @@ def test_reports_do_not_depend_on_the_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+def test_only_wildcards_are_special_in_plain_patterns(spark):
+    df = spark.createDataFrame([("x[2023]y",), ("x2y",), ("a\\b",), ("éa",)], "c string")
+    hits = lambda test: [r.c for r in df.where(test).collect()]
+    assert hits(like_ci("c", "%[2023]%")) == ["x[2023]y"]
+    assert hits(like_ci("c", "A\\b")) == ["a\\b"]
+    assert hits(like_ci("c", "É[a-z]%", classes=True)) == ["éa"]
+
+
+def test_repeated_rows_come_in_steps(spark, monkeypatch):
+    monkeypatch.setattr(copies, "STEP", 3)
+    df = spark.createDataFrame([("a", 7), ("b", 3), ("c", 1), ("d", 0)], "k string, n long")
+    assert sorted(r.k for r in copies.repeat_rows(df, "n").collect()) == list("aaaaaaabbbc")
