@@ -11,6 +11,7 @@ lengths are powers of two, which need no padding.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
 import struct
@@ -40,7 +41,7 @@ class WordTokens:
     CLOSING = frozenset(b".,;:!?")
     PLAIN = frozenset(b"abcdefghijklmnopqrstuvwxyz0123456789")
 
-    def __init__(self, tokenizer_json: str, end_id: int, keep: int = 400_000):
+    def __init__(self, tokenizer_json: str, end_id: int, keep: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -68,6 +69,12 @@ class WordTokens:
         return [b"".join(map(known.__getitem__, words)) + self.end for words in split]
 
 
+@functools.lru_cache(maxsize=1)
+def word_tokens(tokenizer_json: str, end_id: int) -> WordTokens:
+    """Tasks that follow one another in a Python worker share known words."""
+    return WordTokens(tokenizer_json, end_id)
+
+
 class Packer:
     """Sum-of-squares packing of one task's documents."""
 
@@ -146,7 +153,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 4096, e
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(tokenizer_json, end_id)
+        tokens = word_tokens(tokenizer_json, end_id)
         packer = Packer(capacity, TaskContext.get().partitionId() << 36)
         for rows, texts in slices(batches):
             for doc, ids in zip(rows.column("doc_id").to_pylist(), tokens(texts)):
