@@ -89,6 +89,7 @@ def remove_near_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
             .select("_id", "_other", shingles(F.col("_left")).alias("_a"), shingles(F.col("_right")).alias("_b")))
     common = F.size(F.array_intersect("_a", "_b"))
     links = sets.where(common >= similarity * (F.size("_a") + F.size("_b") - common))
+    links = stored(links.select("_id", "_other"), "links")
     groups = connected_components(links.select(F.col("_other").alias("key"), F.explode(F.array("_id", "_other")).alias("node")))
 
     places = lines.select("_id", "_doc", "_row", "_no").join(

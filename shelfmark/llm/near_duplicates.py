@@ -10,7 +10,6 @@ and large lists and clusters are split into pairs of blocks.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 import numpy as np
@@ -18,15 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.llm.fuzzy_lines import stored
 from shelfmark.llm.sequences import mix, over_slices, prefix_sums, stretch, words_of
 from shelfmark.operators.analytics import connected_components
-from shelfmark.session import checkpoint_dir
 
 SKETCH = 96  # hashes kept for estimates
 LISTED = 12  # of these, hashes that open an inverted list
 BLOCK = 1024  # members compared at once
 LIKELY = 0.2  # estimates this far below the threshold are still verified
-RANGE_BYTES = 12 << 20
+RANGE_BYTES = 1 << 20  # text per group of lists or clusters
 NO_HASH = np.uint32(0xFFFFFFFF)
 
 
@@ -170,29 +169,30 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     no links.  Rows that share an id are one document.  A row without an id is
     linked with nothing and kept.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges, threshold = 1 + total // RANGE_BYTES, percent / 100
-    stored = f"{checkpoint_dir(spark).rstrip('/')}/sketches-{uuid.uuid4().hex}"
-    docs.mapInArrow(_sketch(words), "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, "
-                                    "listed array<bigint>, sketch binary").write.parquet(stored)
-    sketched = spark.read.parquet(stored)
+    sketched = stored(docs.mapInArrow(_sketch(words), "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, "
+                                               "listed array<bigint>, sketch binary"), "sketches")
     same = ["n_shingles", "print_a", "print_b"]
     sets = (sketched.where("doc_id is not null and n_shingles > 0").groupBy(*same)
             .agg(F.min("doc_id").alias("first_id"), F.min_by(F.struct("listed", "sketch"), "doc_id").alias("s")))
     lists = sets.select(F.col("first_id").alias("doc_id"), "n_shingles", F.explode("s.listed").alias("hash"))
-    shared = lists.groupBy("hash").agg(F.count("*").alias("members")).where("members > 1")
+    # Copies of a passage meet in list after list; of the lists with the same
+    # members one is enough.
+    same_members = [F.bit_xor(F.xxhash64("doc_id")).alias("mark"), F.min("doc_id").alias("least"), F.max("doc_id").alias("most")]
+    shared = (lists.groupBy("hash").agg(F.count("*").alias("members"), *same_members).where("members > 1")
+              .groupBy("members", "mark", "least", "most").agg(F.min("hash").alias("hash")).select("hash", "members"))
     members = (lists.join(shared, "hash")
                .join(sets.select(F.col("first_id").alias("doc_id"), "n_shingles", "s.sketch"), ["doc_id", "n_shingles"]))
     candidates = _in_blocks(members, "hash", "members", ranges).groupBy("range").applyInArrow(
         _estimate(threshold), "key bigint, node bigint")
-    clusters = connected_components(candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    clusters = connected_components(stored(candidates, "candidates")).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("members"))
     texts = docs.join(clusters.join(sizes, "cluster"), "doc_id")
     links = _in_blocks(texts, "cluster", "members", ranges).groupBy("range").applyInArrow(
         _verify(words, percent), "key bigint, node bigint")
-    found = connected_components(links).select(F.col("node").alias("first_id"), "component")
+    found = connected_components(stored(links, "links")).select(F.col("node").alias("first_id"), "component")
     owner = sets.drop("s").join(found, "first_id", "left").select(*same, F.coalesce("component", "first_id").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return (sketched.join(owner, same, "left").withColumn("component_id", component)
