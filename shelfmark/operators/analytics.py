@@ -88,15 +88,15 @@ def branch_monthly_activity(t: LibraryTables) -> DataFrame:
     types = [codes.CHECKOUT, codes.HOLD_CREATED, codes.ILL_REQUEST]
     h = (event_headers(t, types).where(F.col("tran_client_date").isNotNull())
          .select("organization_id", _month("tran_client_date").alias("month"),
-                 "transaction_type_id", "transaction_id"))
+                 "transaction_type_id"))
 
-    def distinct_of(kind: int) -> F.Column:
-        return F.count_distinct(F.when(F.col("transaction_type_id") == kind, F.col("transaction_id")))
+    def events_of(kind: int) -> F.Column:
+        return F.count_if(F.col("transaction_type_id") == kind)
 
     events = h.groupBy("organization_id", "month").agg(
-        distinct_of(codes.CHECKOUT).alias("checkouts"),
-        distinct_of(codes.HOLD_CREATED).alias("holds_placed"),
-        distinct_of(codes.ILL_REQUEST).alias("ill_requests"),
+        events_of(codes.CHECKOUT).alias("checkouts"),
+        events_of(codes.HOLD_CREATED).alias("holds_placed"),
+        events_of(codes.ILL_REQUEST).alias("ill_requests"),
         F.lit(0).cast("bigint").alias("new_patrons"))
     joins = (t.patrons.groupBy("organization_id", _month("registration_date").alias("month"))
              .agg(F.lit(0).cast("bigint").alias("checkouts"), F.lit(0).cast("bigint").alias("holds_placed"),
@@ -383,19 +383,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each key first becomes a star (every node of the key linked to the key's
     smallest node), so a key shared by a third of all nodes yields one edge
-    per node, never all pairs.  The node graph is then contracted by
-    alternating large-star and small-star rounds (Kiveris et al., 2014), which
-    settle in O(log^2 n) rounds.  Every round is a few grouped minima and
+    per node, never all pairs.
+    """
+    key_min = edges.groupBy("key").agg(F.min("node").alias("_kmin"))
+    return star_components(edges.join(key_min, "key").select(F.col("node").alias("u"), F.col("_kmin").alias("v")))
+
+
+def star_components(e: DataFrame) -> DataFrame:
+    """``(node, component)`` for links ``(u, v)`` between nodes.
+
+    The graph is contracted by alternating large-star and small-star rounds
+    (Kiveris et al., 2014), which settle in O(log^2 n) rounds.  Every round is a few grouped minima and
     joins of the edge list, distributed like any shuffle; its result is
     written to the session's shared checkpoint folder and read back, which
     cuts the lineage, keeps each round's plan as small as the first and lets a
     lost executor cost at most one round; the files of the round before are then
     removed.
     """
-    spark = edges.sparkSession
+    spark = e.sparkSession
     work = f"{checkpoint_dir(spark).rstrip('/')}/shelfmark/components-{uuid.uuid4().hex}"
-    key_min = edges.groupBy("key").agg(F.min("node").alias("_kmin"))
-    e = edges.join(key_min, "key").select(F.col("node").alias("u"), F.col("_kmin").alias("v"))
 
     def materialise(df: DataFrame, n: int) -> tuple[DataFrame, tuple]:
         """The stored round and a fingerprint of its edges."""

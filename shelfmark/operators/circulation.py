@@ -175,9 +175,10 @@ def _checkout_tail() -> list:
             "staff_id", "workstation_id"]
 
 
-def _typed_checkouts(t: LibraryTables, period: Period, extra: list[int]) -> DataFrame:
+def _typed_checkouts(t: LibraryTables, period: Period, extra: list[int],
+                     headers: DataFrame | None = None) -> DataFrame:
     d = decode_transactions(
-        t, [codes.CHECKOUT], period=period,
+        t, [codes.CHECKOUT], period=period, headers=headers,
         required=[*extra, codes.SUB_CHECKOUT_TYPE, codes.SUB_PATRON_BRANCH,
                   codes.SUB_ITEM_BRANCH, codes.SUB_PATRON, codes.SUB_ITEM],
     )
@@ -189,7 +190,11 @@ def _typed_checkouts(t: LibraryTables, period: Period, extra: list[int]) -> Data
 def network_checkouts(t: LibraryTables, period: Period,
                       network_types: Iterable[int] = codes.NETWORK_CHECKOUT_TYPES) -> DataFrame:
     """Checkouts whose logged checkout type (subtype 145) is a network type."""
-    d = _typed_checkouts(t, period, [])
+    network = F.col("num_value").isin(list(network_types))
+    # Few checkouts are network loans, so only their headers are widened.
+    chosen = event_details(t, [codes.SUB_CHECKOUT_TYPE], period).where(network).select("transaction_id")
+    headers = event_headers(t, [codes.CHECKOUT], period).join(chosen, "transaction_id", "left_semi")
+    d = _typed_checkouts(t, period, [], headers)
     d = d.where(F.col("value_145").isin(list(network_types)))
     return d.select(*_checkout_head(), *_checkout_tail()).distinct()
 

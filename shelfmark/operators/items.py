@@ -474,7 +474,7 @@ def lookup_ids(t: LibraryTables, entity: str, ids: Iterable[int] | DataFrame) ->
     table, key = RECORD_KEYS[entity]
     records = t.table(table).select(F.col(key).alias("record_id"))
     if isinstance(ids, DataFrame):
-        wanted = ids.select(F.col("id").alias("record_id"))
+        wanted = ids.select(F.col("id").alias("record_id")).distinct()
         found = records.join(wanted, "record_id", "left_semi")
     else:
         found = records.where(F.col("record_id").isin(sorted(set(ids))))

@@ -1,9 +1,9 @@
 """Configuration data: code lists, per-organization codes, funds, loan
 limits, the transaction dictionary and report subscriptions.
 
-Code lists are derived from the codes the records actually use (with their
-usage counts) and named from the system's vocabulary, so a list never shows a
-code no record carries and never misses one that records do.  Tables the
+Code lists hold the codes of the system's vocabulary and those the records
+actually use, with their usage counts, so a list misses neither a known code
+that no record carries nor an unknown one that records do.  Tables the
 catalogue keeps elsewhere (funds, loan limits, item templates, report
 subscriptions) are passed in as DataFrames.
 """
@@ -27,8 +27,9 @@ def _names(spark: SparkSession, mapping: dict[int, str]) -> DataFrame:
 
 
 def code_list(t: LibraryTables, kinds: tuple[str, ...] = CODE_KINDS) -> DataFrame:
-    """``(kind, code_id, description, records)``: every global code in use,
-    how many records carry it, and its name where the system defines one."""
+    """``(kind, code_id, description, records)``: every global code that
+    the system defines or a record uses, its name where the system defines one,
+    and how many records carry it."""
     sources = {
         "item_status": (t.item_records, "item_status_id", codes.ITEM_STATUS_NAMES),
         "loan_period": (t.item_records, "loan_period_code_id", {}),
@@ -44,9 +45,10 @@ def code_list(t: LibraryTables, kinds: tuple[str, ...] = CODE_KINDS) -> DataFram
         used = (df.where(F.col(col).isNotNull())
                 .groupBy(F.col(col).cast("int").alias("code_id"))
                 .agg(F.count(F.lit(1)).alias("records")))
-        named = used.join(_names(t.spark, names), "code_id", "left") if names else \
+        named = used.join(_names(t.spark, names), "code_id", "full") if names else \
             used.withColumn("description", F.lit(None).cast("string"))
-        parts.append(named.select(F.lit(kind).alias("kind"), "code_id", "description", "records"))
+        parts.append(named.select(F.lit(kind).alias("kind"), "code_id", "description",
+                                  F.coalesce("records", F.lit(0).cast("bigint")).alias("records")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

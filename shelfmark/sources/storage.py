@@ -8,8 +8,9 @@ to one machine.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.session import checkpoint_dir
@@ -33,3 +34,15 @@ def current_load(spark: SparkSession, root: str) -> str:
     latest = (spark.read.schema("load string, finished timestamp").parquet(f"{root}/loads")
               .agg(F.max_by("load", "finished")).first()[0])
     return f"{root}/{latest}"
+
+
+def replace_table(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the current table below ``root`` and read it back.
+
+    Every run writes a folder of its own, which readers see once it is complete;
+    an interrupted run leaves the earlier table in place.
+    """
+    load = uuid.uuid4().hex
+    df.write.parquet(f"{root}/{load}")
+    finish_load(df.sparkSession, root, load)
+    return df.sparkSession.read.schema(df.schema).parquet(current_load(df.sparkSession, root))

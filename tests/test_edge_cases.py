@@ -8,6 +8,7 @@ import decimal
 from pyspark.sql import functions as F
 
 from shelfmark.functions.periods import Period
+from shelfmark.functions import codes
 from shelfmark.operators import catalog, circulation, items, lending, reference_data, snapshots
 from tests.builders import ORGS, frame, tables, ts
 
@@ -175,12 +176,21 @@ def test_staff_logins_rejects_inverted_period():
         Period("2024-07-01", "2024-06-01")
 
 
-def test_code_list_names_codes_in_use(spark):
-    it = [_item(1, 1, item_status_id=1), _item(2, 1, item_status_id=7), _item(3, 1, item_status_id=7)]
+def test_code_list_holds_known_and_used_codes(spark):
+    it = [_item(1, 1, item_status_id=1), _item(2, 1, item_status_id=7), _item(3, 1, item_status_id=7),
+          _item(4, 1, item_status_id=99)]
     t = tables(spark, item_records=it)
     got = [(r.code_id, r.description, r.records)
            for r in reference_data.code_list(t, ("item_status",)).collect()]
-    assert got == [(1, "In", 1), (7, "Lost", 2)]
+    used = {1: 1, 7: 2}
+    assert got == [(i, name, used.get(i, 0)) for i, name in codes.ITEM_STATUS_NAMES.items()] + [(99, None, 1)]
+
+
+def test_lookup_ids_keeps_existing_ids_once(spark):
+    t = tables(spark, bib_records=[_bib(1), _bib(2), _bib(3, record_status_id=2)])
+    listed = spark.createDataFrame([(1,), (1,), (3,), (9,), (None,)], "id bigint")
+    assert sorted(tuple(r) for r in items.lookup_ids(t, "bib", listed).collect()) == [("bib", 1), ("bib", 3)]
+    assert items.lookup_ids(t, "bib", listed.limit(0)).count() == 0
 
 
 def test_orphan_and_single_copy_bibs(spark):
