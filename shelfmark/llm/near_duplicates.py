@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.fuzzy_lines import stored
 from shelfmark.llm.sequences import mix, over_slices, prefix_sums, stretch, words_of
-from shelfmark.operators.analytics import connected_components
+from shelfmark.operators.analytics import star_components
 
 SKETCH = 96  # hashes kept for estimates
 LISTED = 12  # of these, hashes that open an inverted list
@@ -97,7 +97,7 @@ def likely(common: np.ndarray, n: np.ndarray, threshold: float) -> np.ndarray:
 
 
 def _rows(a: list[int], b: list[int]) -> pa.Table:
-    return pa.table({"key": pa.array(a, pa.int64()), "node": pa.array(b, pa.int64())})
+    return pa.table({"u": pa.array(a, pa.int64()), "v": pa.array(b, pa.int64())})
 
 
 def _groups(table: pa.Table, by: list[str]) -> list[np.ndarray]:
@@ -123,8 +123,8 @@ def _estimate(threshold: float) -> Callable:
             common = common_counts([np.frombuffer(sketches[i], np.uint32) for i in rows])
             root = spanning(likely(common, n[rows], threshold))
             hit = np.bincount(root, minlength=len(root))[root] > 1
-            a += ids[rows[root[hit]]].tolist()
-            b += ids[rows[hit]].tolist()
+            a += ids[rows[hit]].tolist()
+            b += ids[rows[root[hit]]].tolist()
         return _rows(a, b)
 
     return work
@@ -143,8 +143,8 @@ def _verify(size: int, percent: int) -> Callable:
             common = common_counts(sets)
             root = spanning(100 * common >= percent * (n[:, None] + n - common))
             hit = np.bincount(root, minlength=len(root))[root] > 1
-            a += ids[rows[root[hit]]].tolist()
-            b += ids[rows[hit]].tolist()
+            a += ids[rows[hit]].tolist()
+            b += ids[rows[root[hit]]].tolist()
         return _rows(a, b)
 
     return work
@@ -186,13 +186,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     members = (lists.join(shared, "hash")
                .join(sets.select(F.col("first_id").alias("doc_id"), "n_shingles", "s.sketch"), ["doc_id", "n_shingles"]))
     candidates = _in_blocks(members, "hash", "members", ranges).groupBy("range").applyInArrow(
-        _estimate(threshold), "key bigint, node bigint")
-    clusters = connected_components(stored(candidates, "candidates")).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+        _estimate(threshold), "u bigint, v bigint")
+    clusters = star_components(stored(candidates, "candidates")).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("members"))
     texts = docs.join(clusters.join(sizes, "cluster"), "doc_id")
     links = _in_blocks(texts, "cluster", "members", ranges).groupBy("range").applyInArrow(
-        _verify(words, percent), "key bigint, node bigint")
-    found = connected_components(stored(links, "links")).select(F.col("node").alias("first_id"), "component")
+        _verify(words, percent), "u bigint, v bigint")
+    found = star_components(stored(links, "links")).select(F.col("node").alias("first_id"), "component")
     owner = sets.drop("s").join(found, "first_id", "left").select(*same, F.coalesce("component", "first_id").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return (sketched.join(owner, same, "left").withColumn("component_id", component)
