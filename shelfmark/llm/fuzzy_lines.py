@@ -1,29 +1,36 @@
 """Remove lines that nearly repeat a line elsewhere in the corpus.
 
 MinHash over character shingles: the smallest hashes of a line's shingles under
-several permutations form its signature, and lines that agree on any band of it
-are compared on their full sets of shingles.  Lines linked directly or through
-others form a component, of which the first line in the corpus stays.  All of it
-is DataFrame operations.
+several permutations form its signature, and lines that agree on a band of it
+are candidates.  Each band's lines are first compared with one of them, on their
+full sets of shingles; then every two lines of a band that no chain of links
+joins yet are compared.  Lines linked directly or through others form a
+component, of which the first line in the corpus stays.  All of it is DataFrame
+operations.
 """
 
 from __future__ import annotations
 
+import random
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
-from shelfmark.operators.analytics import connected_components
+from shelfmark.operators.analytics import star_components
 from shelfmark.session import checkpoint_dir
 
-PERMUTATIONS = 16
-BANDS = [(i, (i + 1) % PERMUTATIONS, (i + 5) % PERMUTATIONS) for i in range(0, PERMUTATIONS, 2)]
+PERMUTATIONS = 24
+# Lines of similarity 0.8 share none of these bands in 0.4% of cases, lines of 0.9 hardly ever.
+BANDS = [[(i + step) % PERMUTATIONS for step in steps]
+         for steps, n in (((0, 1, 4, 9, 15), 24), ((0, 2, 5, 11, 18), 8)) for i in range(n)]
+LOW_BITS = (1 << 31) - 1
+FACTORS = [random.Random(i).randrange(1 << 28, 1 << 31) | 1 for i in range(PERMUTATIONS)]
 # Signatures take the shingles that start a line or follow white space, one of
 # a few rare characters, or a character of a script that writes without blanks.
 INNER = "[!-/1-pr-wy{-\u07ff]"
 SAMPLED = f"(?s)(?<!{INNER})(?=(.{{1,9}}))"
+BLOCK = 1024  # lines of a band compared at once
 SHINGLE = 5
 BROADCAST_ROWS = 1_000_000
 
@@ -49,20 +56,54 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _signatures(lines: DataFrame) -> DataFrame:
     """The smallest hash under each permutation for every distinct line."""
     hashed = lines.select("_id", F.explode(F.regexp_extract_all("_line", F.lit(SAMPLED), F.lit(1))).alias("_s"))
-    hashed = hashed.select("_id", F.xxhash64("_s").alias("_h"))
-    return hashed.groupBy("_id").agg(*[F.min(F.col("_h").bitwiseXOR(F.xxhash64(F.lit(i)))).alias(f"_m{i}")
-                                       for i in range(PERMUTATIONS)]).select(
-        "_id", F.array(*[F.xxhash64(F.lit(i), *[f"_m{j}" for j in band]) for i, band in enumerate(BANDS)]).alias("_bands"))
-
-
-def _candidates(signatures: DataFrame) -> DataFrame:
-    """Each line of a band with the band's first line and with its neighbour."""
-    banded = signatures.select("_id", F.explode("_bands").alias("_band"))
-    shared = banded.groupBy("_band").agg(F.min("_id").alias("_hub"), F.max("_id").alias("_last")).where("_hub < _last")
-    members = banded.join(shared.select("_band", "_hub"), "_band")
-    beside = F.lag("_id").over(Window.partitionBy("_band").orderBy("_id"))
-    return (members.withColumn("_beside", beside).where("_beside is not null")
-            .select("_id", F.explode(F.array("_hub", "_beside")).alias("_other")).where("_id <> _other").distinct())
+    hashed = hashed.select("_id", F.xxhash64("_s").bitwiseAND(F.lit(LOW_BITS)).alias("_h"))
+    least = [F.min((F.col("_h") * F.lit(f)).bitwiseAND(F.lit(LOW_BITS))).cast("int").alias(f"_m{i}") for i, f in enumerate(FACTORS)]
+    return hashed.groupBy("_id").agg(*least)
+
+
+def _members(signatures: DataFrame) -> DataFrame:
+    """Lines of every band that several lines share, with their number."""
+    bands = F.array(*[F.xxhash64(F.lit(i), *[f"_m{j}" for j in band]) for i, band in enumerate(BANDS)])
+    banded = signatures.select("_id", F.explode(bands).alias("_band"))
+    shared = stored(banded.groupBy("_band").agg(F.count("*").alias("_size")).where("_size > 1"), "bands")
+    return banded.join(small_side(shared), "_band")
+
+
+def _with_hub(members: DataFrame) -> DataFrame:
+    """Each line of a band with one line of it, another one from band to band."""
+    hubs = members.groupBy("_band").agg(F.min_by("_id", F.xxhash64("_band", "_id")).alias("_other"))
+    return members.join(hubs, "_band").where("_id <> _other").select(
+        F.least("_id", "_other").alias("_id"), F.greatest("_id", "_other").alias("_other")).distinct()
+
+
+def _across(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every two lines that share a band and lie in different groups.  A large
+    band is cut into blocks, of which every two meet once."""
+    placed = members.join(groups.select(F.col("node").alias("_id"), "component"), "_id", "left").withColumn(
+        "_group", F.coalesce("component", "_id")).drop("component")
+    mixed = placed.groupBy("_band").agg(F.min("_group").alias("_low"), F.max("_group").alias("_high")).where("_low < _high")
+    blocks = F.ceil(F.col("_size") / F.lit(BLOCK)).cast("int")
+    cells = (placed.join(mixed.select("_band"), "_band", "left_semi")
+             .withColumn("_own", F.pmod(F.xxhash64("_id"), blocks).cast("int"))
+             .withColumn("_met", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .select("_band", F.least("_own", "_met").alias("_low"), F.greatest("_own", "_met").alias("_high"), "_own", "_id", "_group"))
+    others = cells.select("_band", "_low", "_high", F.col("_own").alias("_block"), F.col("_id").alias("_other"), F.col("_group").alias("_apart"))
+    return (cells.join(others, ["_band", "_low", "_high"])
+            .where("_id < _other and _group <> _apart and (_low = _high or _own <> _block)").select("_id", "_other").distinct())
+
+
+def _links(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose sets of shingles are similar enough, as ``(u, v)``."""
+    compared = pairs.select("_id").union(pairs.select("_other")).distinct()
+    texts = lines.join(small_side(compared), "_id", "left_semi").groupBy("_id").agg(F.first("_line").alias("_line"))
+    both = (pairs.join(texts, "_id").withColumnRenamed("_line", "_left")
+            .join(texts.select(F.col("_id").alias("_other"), F.col("_line").alias("_right")), "_other"))
+    # Lambda variables hold the sets and counts, which a plain condition would compute anew at each mention.
+    sets = F.array(F.struct(shingles(F.col("_left")).alias("a"), shingles(F.col("_right")).alias("b")))
+    counts = F.transform(sets, lambda s: F.struct(F.size(F.array_intersect(s["a"], s["b"])).alias("common"),
+                                                  (F.size(s["a"]) + F.size(s["b"])).alias("total")))
+    links = both.where(F.exists(counts, lambda c: c["common"] >= similarity * (c["total"] - c["common"])))
+    return stored(links.select(F.col("_id").alias("u"), F.col("_other").alias("v")), "links")
 
 
 def remove_near_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -80,17 +121,12 @@ def remove_near_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     docs = docs.select(*[f"`{c}`" for c in names])
     keyed = docs.withColumns({"_doc": F.col("doc_id").cast("bigint"), "_row": F.xxhash64("doc_id", "text"), "_text": F.col("text")})
     lines = _lines(keyed)
-    signatures = stored(_signatures(lines), "signatures")
-    pairs = stored(_candidates(signatures), "pairs")
-    compared = pairs.select("_id").union(pairs.select("_other")).distinct()
-    texts = lines.join(small_side(compared), "_id", "left_semi").groupBy("_id").agg(F.first("_line").alias("_line"))
-    sets = (pairs.join(texts, "_id").withColumnRenamed("_line", "_left")
-            .join(texts.select(F.col("_id").alias("_other"), F.col("_line").alias("_right")), "_other")
-            .select("_id", "_other", shingles(F.col("_left")).alias("_a"), shingles(F.col("_right")).alias("_b")))
-    common = F.size(F.array_intersect("_a", "_b"))
-    links = sets.where(common >= similarity * (F.size("_a") + F.size("_b") - common))
-    links = stored(links.select("_id", "_other"), "links")
-    groups = connected_components(links.select(F.col("_other").alias("key"), F.explode(F.array("_id", "_other")).alias("node")))
+    members = stored(_members(stored(_signatures(lines), "signatures")), "members")
+    links = _links(stored(_with_hub(members), "pairs"), lines, similarity)
+    groups = star_components(links)
+    more = _links(stored(_across(members, groups), "pairs"), lines, similarity)
+    if not more.isEmpty():
+        groups = star_components(links.union(more))
 
     places = lines.select("_id", "_doc", "_row", "_no").join(
         groups.select(F.col("node").alias("_id"), "component"), "_id", "left").select(

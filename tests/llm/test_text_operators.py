@@ -154,6 +154,18 @@ def test_near_lines_keep_the_first(spark):
     assert (got[3].text, got[4].text, got[5].text, got[6].text) == ("", None, "", "ab")
 
 
+def test_near_lines_with_a_common_opening(spark):
+    # Template lines made up for the test: a long common opening, and endings that come in pairs.
+    rng = random.Random(5)
+    opening = "".join(rng.choice("abcdefghij ") for _ in range(168))
+    rows = []
+    for i in range(100):
+        ending = "".join(rng.choice("klmnopqrstuvwxyz") for _ in range(80))
+        rows += [(2 * i, f"{opening}{ending}A"), (2 * i + 1, f"{opening}{ending}B")]
+    got = remove_near_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.n_removed} == {2 * i + 1 for i in range(100)}
+
+
 def test_benchmark_leaks(spark):
     item = " ".join(f"word{i}" for i in range(30))
     edited = item.replace("word15 ", "changed ")
