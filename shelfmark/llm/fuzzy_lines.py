@@ -26,10 +26,7 @@ BANDS = [[(i + step) % PERMUTATIONS for step in steps]
          for steps, n in (((0, 1, 4, 9, 15), 24), ((0, 2, 5, 11, 18), 8)) for i in range(n)]
 LOW_BITS = (1 << 31) - 1
 FACTORS = [random.Random(i).randrange(1 << 28, 1 << 31) | 1 for i in range(PERMUTATIONS)]
-# Signatures take the shingles that start a line or follow white space, one of
-# a few rare characters, or a character of a script that writes without blanks.
-INNER = "[!-/1-pr-wy{-\u07ff]"
-SAMPLED = f"(?s)(?<!{INNER})(?=(.{{1,9}}))"
+PIECE = 16  # shingles cut from one piece of a line
 BLOCK = 1024  # lines of a band compared at once
 SHINGLE = 5
 BROADCAST_ROWS = 1_000_000
@@ -54,9 +51,13 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """The smallest hash under each permutation for every distinct line."""
-    hashed = lines.select("_id", F.explode(F.regexp_extract_all("_line", F.lit(SAMPLED), F.lit(1))).alias("_s"))
-    hashed = hashed.select("_id", F.xxhash64("_s").bitwiseAND(F.lit(LOW_BITS)).alias("_h"))
+    """The smallest hash under each permutation for every distinct line of at
+    least one full shingle; a shorter line is similar to no other."""
+    # Finding a character takes a walk from the start, so lines are cut to short overlapping pieces first.
+    pieces = F.regexp_extract_all("_line", F.lit(f"(?s)(?=(.{{{SHINGLE},{PIECE + SHINGLE - 1}}})).{{1,{PIECE}}}"), F.lit(1))
+    placed = lines.select("_id", F.explode(pieces).alias("_piece")).select(
+        "_id", "_piece", F.explode(F.sequence(F.lit(1), F.char_length("_piece") - (SHINGLE - 1))).alias("_at"))
+    hashed = placed.select("_id", F.xxhash64(F.substring("_piece", F.col("_at"), F.lit(SHINGLE))).bitwiseAND(F.lit(LOW_BITS)).alias("_h"))
     least = [F.min((F.col("_h") * F.lit(f)).bitwiseAND(F.lit(LOW_BITS))).cast("int").alias(f"_m{i}") for i, f in enumerate(FACTORS)]
     return hashed.groupBy("_id").agg(*least)
 

@@ -166,6 +166,13 @@ def test_near_lines_with_a_common_opening(spark):
     assert {r.doc_id for r in got if r.n_removed} == {2 * i + 1 for i in range(100)}
 
 
+def test_near_lines_without_blanks_or_many_words(spark):
+    path = "".join(random.Random(6).choices("abcdefghij/", k=60))
+    rows = [(1, "Read more"), (2, "Read more."), (3, f"http://{path}"), (4, f"https://{path}"), (5, "Next page"), (6, "Next page!")]
+    got = remove_near_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.n_removed} == {2, 4, 6}
+
+
 def test_benchmark_leaks(spark):
     item = " ".join(f"word{i}" for i in range(30))
     edited = item.replace("word15 ", "changed ")
