@@ -26,7 +26,7 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 class Limits:
     min_words: int = 10
     max_window_percent: int = 20  # words in repeated five-word windows
-    min_repeat: int = 3  # words from which a repeated stretch counts
+    min_repeat: int = 10  # words from which a repeated stretch counts; shorter ones recur by chance in long prose
     max_covered_percent: int = 25
     max_longest: int = 50
 

@@ -6,6 +6,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from pydoc_data.topics import topics
 
 import pytest
 
@@ -118,6 +119,12 @@ def test_quality_measures(docs):
     assert passing_documents(docs).columns == docs.columns
 
 
+def test_long_ordinary_prose_is_kept(spark):
+    longest = sorted(topics.values(), key=lambda text: -len(text.split()))[:3]
+    rows = list(enumerate(longest))
+    assert all(r.kept for r in quality_measures(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+
+
 def test_packing_is_an_exact_cover(docs):
     pieces, sequences = defaultdict(list), defaultdict(list)
     rows = docs.where("doc_id is not null and source <> 'again' or source is null")
