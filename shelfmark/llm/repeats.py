@@ -110,10 +110,12 @@ def phrases(units: Units, rule: Rule) -> dict[str, np.ndarray]:
     seed, twice = window_seeds(units.values, start, rule)
     new = np.flatnonzero(np.concatenate([[True], (seed[1:] != seed[:-1]) | (text[1:] != text[:-1])])) if len(seed) else np.zeros(0, int)
     size = np.diff(np.append(new, len(seed)))
+    # One run of units lies in so many windows at most; a longer phrase holds its seed again.
+    again = (size > rule.window - rule.seed + 1) & (not rule.earlier_only)
     content = stretch(prefix_sums(units.values), start[new], start[new] + size + rule.window - 1) if len(new) else seed
     return {"text": text[new], "seed": seed[new], "start": start[new] - units.first[text[new]], "size": size,
             "content": mix(content + size.astype(np.uint64)),
-            "twice": np.add.reduceat(twice, new, dtype=np.int64) if len(new) else size}
+            "twice": np.add.reduceat(twice, new, dtype=np.int64) + again if len(new) else size}
 
 
 def heads(*sorted_keys: np.ndarray) -> np.ndarray:

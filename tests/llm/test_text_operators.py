@@ -88,6 +88,14 @@ def test_repeated_passages(spark):
         assert got[i].kept == b" ".join(x for p, x in enumerate(w) if p not in gone)
 
 
+def test_passages_that_repeat_inside_one_document(spark):
+    for period in (27, 28, 29):
+        line = " ".join(f"word{period}x{i}" for i in range(period))
+        rows = [(1, "\n".join([line] * 4)), (2, "another text")]
+        got = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert (got[1].kept, got[2].kept) == (b"", b"another text")
+
+
 def test_near_duplicates(docs):
     sets = {}
     for i, t in unique_docs().items():
