@@ -56,7 +56,7 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
 figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td
 tfoot th thead tr ul""".split())
 DROPPED = frozenset("""script style head title noscript template textarea select button svg math iframe object
-canvas audio video option""".split())
+canvas audio video datalist option""".split())
 ENDS_PARAGRAPH = BLOCKS - {"html", "body", "td", "th", "tr", "tbody", "thead", "tfoot"}
 ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SCOPES = frozenset("ul ol dl table menu".split())
@@ -114,7 +114,10 @@ def parse(page: str) -> list[Node]:
         tag, closing = m[2].lower(), bool(m[1])
         if tag in DROPPED and not closing:
             if not m[3].endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, i)
+                closed = rf"</{re.escape(tag)}\s*>"
+                if tag == "option":  # its end tag may be left out
+                    closed += rf"|(?=<(?:option|optgroup)\b|</(?:{'|'.join(BLOCKS)})\s*>)"
+                end = re.compile(closed, re.I).search(page, i)
                 i = end.end() if end else i if tag == "head" else len(page)
         elif tag == "a":
             link = not closing

@@ -205,6 +205,12 @@ def test_main_text():
     assert main_text(page) == "A & B\nFirst part, with words.\nSecond part."
 
 
+def test_main_text_after_options_without_end_tag():
+    article = "<article><h1>A</h1><p>First part, with words.</p><p>Second part.</p></article>"
+    for search in ('<datalist id="a"><option value="a"></datalist>', "<div><option>One<option>Two</div>"):
+        assert main_text(f"<header>{search}</header>{article}") == "A\nFirst part, with words.\nSecond part."
+
+
 def test_main_text_of_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<nav>x"), (4, "u", "</p></div><p")]
     got = {r.page_id: r for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
