@@ -1,9 +1,9 @@
 """Remove long passages that occur more than once in a corpus.
 
-Seed and extend: every passage of the minimum length holds an anchor, the
-smallest hash among its shorter word sequences.  Documents meet on their
-anchors; around each shared anchor the match is extended both ways over all
-passages that hold it, and overlapping passages merge into maximal repeats.
+Every passage of the minimum length holds an anchor, the smallest hash among its
+shorter word sequences.  Documents meet on their anchors, where the hashes of all
+passages that hold a shared one are compared; overlapping repeated passages merge
+into maximal repeats.
 """
 
 from __future__ import annotations
