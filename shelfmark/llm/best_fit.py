@@ -10,19 +10,19 @@ the documents.
 
 from __future__ import annotations
 
+import base64
 import functools
 import itertools
 import os
-import re
-import struct
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.llm.packing import tokenizer_file
 from shelfmark.llm.sequences import slices
 
 SCHEMA = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, "
@@ -30,53 +30,30 @@ SCHEMA = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigi
 ARROW = pa.schema([(name, pa.int32() if kind == "int" else pa.int64())
                    for name, kind in (f.split() for f in SCHEMA.split(", "))])
 
-SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# A blank belongs to the word after it; other white space stands alone.
-PIECES = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+# How the vocabulary's tokenizer splits text before merging bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"  # its id follows the ranks
 
 
-class PieceTokens:
-    """Token ids of a text, as little-endian 32-bit integers, from the ids of
-    its blank-separated pieces.  Exact for byte-level tokenizers that split text
-    into letters, digits, signs and white space before merging; each distinct
-    piece then passes the tokenizer once.  A text that may name a special token
-    passes it whole.
-    """
-
-    CLOSING = frozenset(".,;:!?")
-
-    def __init__(self, tokenizer_json: str, end_id: int, keep: int = 1_000_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+def rank_file(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
+    """Contents of a file of byte-pair ranks; the folder defaults to
+    ``TOKENIZER_DIR``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.end = end_id.to_bytes(4, "little")
-        self.keep = keep
-        self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(e)}I", *e.ids) for e in found]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [[t] if "<|" in t else PIECES.findall(t) for t in texts]
-        if len(self.known) > self.keep:
-            self.known = dict(itertools.islice(self.known.items(), self.keep // 2))
-        known = self.known
-        new = set(itertools.chain.from_iterable(split)).difference(known)
-        # A sign that closes a word never merges with it.
-        closed = {p for p in new if len(p) > 1 and p[-1] in self.CLOSING and p[-2].isalnum() and "<|" not in p}
-        parts = {part for p in closed for part in (p[:-1], p[-1])}
-        rest = [p for p in (new - closed) | parts if p not in known]
-        known.update(zip(rest, self._encode(rest)))
-        known.update([(p, known[p[:-1]] + known[p[-1]]) for p in closed])
-        return [b"".join(map(known.__getitem__, pieces)) + self.end for pieces in split]
+@functools.lru_cache(maxsize=1)
+def byte_tokens(ranks: bytes) -> tiktoken.Encoding:
+    """The tokenizer of a rank file, shared by a worker's tasks."""
+    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
 
 
-@functools.lru_cache(maxsize=1)
-def piece_tokens(tokenizer_json: str, end_id: int) -> PieceTokens:
-    """Tasks that follow one another in a Python worker share known pieces."""
-    return PieceTokens(tokenizer_json, end_id)
+def token_ids(tokenizer: tiktoken.Encoding, text: str, end_id: int) -> np.ndarray:
+    """Ids of a text and its end, as little-endian 32-bit integers."""
+    ids = tokenizer.encode(text, allowed_special="all") if END_OF_TEXT in text else tokenizer.encode_ordinary(text)
+    ids.append(end_id)
+    return np.array(ids, dtype="<u4")
 
 
 class OpenSequences:
@@ -116,7 +93,7 @@ class OpenSequences:
         return sequence, self.capacity - room
 
 
-def pack_whole_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, end_id: int = 2,
+def pack_whole_documents(docs: DataFrame, ranks: bytes, capacity: int = 1024, end_id: int = 2,
                          open_sequences: int = 4096) -> DataFrame:
     """One row per piece: its number and start in the document, its length and
     checksum, and its place in a sequence of at most ``capacity`` tokens.
@@ -130,20 +107,20 @@ def pack_whole_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 1
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = piece_tokens(tokenizer_json, end_id)
+        tokenizer = byte_tokens(ranks)
         sequences = OpenSequences(capacity, open_sequences, TaskContext.get().partitionId() << 36)
         for rows, texts in slices(batches):
             placed = []
-            for doc, ids in zip(rows.column("doc_id").to_pylist(), tokens([t.decode("utf-8", "replace") for t in texts])):
-                total = len(ids) // 4
-                cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
+            for doc, text in zip(rows.column("doc_id").to_pylist(), texts):
+                ids = token_ids(tokenizer, text.decode("utf-8", "replace"), end_id)
+                cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(itertools.pairwise(cuts)):
                     sequence, offset = sequences.place(end - start)
-                    placed.append((doc, piece, start, end - start, zlib.crc32(ids[4 * start:4 * end]), sequence, offset))
+                    placed.append((doc, piece, start, end - start, zlib.crc32(ids[start:end]), sequence, offset))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*placed), ARROW)], schema=ARROW)
 
     return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
 
 
 def run_whole_document_packing(spark: SparkSession, root: str) -> DataFrame:
-    return pack_whole_documents(spark.read.parquet(f"{root}/documents.parquet"), tokenizer_file(name="byte_bpe_50k.json"))
+    return pack_whole_documents(spark.read.parquet(f"{root}/documents.parquet"), rank_file())

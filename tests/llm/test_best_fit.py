@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 from tokenizers import Tokenizer
 
-from shelfmark.llm.best_fit import OpenSequences, PieceTokens, pack_whole_documents
+from shelfmark.llm.best_fit import OpenSequences, byte_tokens, pack_whole_documents, rank_file, token_ids
 from shelfmark.llm.packing import tokenizer_file
 
 SIGNS = ["a", "b", "1", "'", "s", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "é", ".", ",", "!", "<|endoftext|>", "<|",
@@ -18,19 +18,21 @@ SIGNS = ["a", "b", "1", "'", "s", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0",
 
 
 @pytest.fixture(scope="module")
-def tokenizer_json():
-    return tokenizer_file(name="byte_bpe_50k.json")
+def tokenizer():
+    """The same vocabulary, read by another library."""
+    return Tokenizer.from_str(tokenizer_file(name="byte_bpe_50k.json"))
 
 
 def packed(ids) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def test_ids_from_pieces_equal_the_tokenizers(tokenizer_json):
+def test_ids_equal_those_of_another_library(tokenizer):
     rng = random.Random(3)
     texts = ["".join(rng.choice(SIGNS) for _ in range(rng.randint(0, 14))) for _ in range(5000)]
-    expected = Tokenizer.from_str(tokenizer_json).encode_batch(texts, add_special_tokens=False)
-    assert PieceTokens(tokenizer_json, 2)(texts) == [packed([*e.ids, 2]) for e in expected]
+    expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+    found = byte_tokens(rank_file())
+    assert [token_ids(found, t, 2).tobytes() for t in texts] == [packed([*e.ids, 2]) for e in expected]
 
 
 def test_fullest_fitting_sequence_is_found_and_fullest_closes_first():
@@ -55,15 +57,14 @@ def test_fullest_fitting_sequence_is_found_and_fullest_closes_first():
             open_ones[sequence] = left
 
 
-def test_pieces_cover_every_document_and_fill_sequences_without_gaps(spark, tokenizer_json):
+def test_pieces_cover_every_document_and_fill_sequences_without_gaps(spark, tokenizer):
     rng = random.Random(1)
     texts = [" ".join(rng.choice(("red", "green", "tree,", "x1")) for _ in range(rng.randint(0, 90))) for _ in range(300)]
     rows = [(i, t, "a") for i, t in enumerate(texts)]
     rows += [(300, None, None), (301, "", "b"), (302, "word " * 20_000, "b"), (5, "again", "b"), (None, "no id", "b")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, piece string").repartition(3)
     capacity = 64
-    pieces = pack_whole_documents(docs, tokenizer_json, capacity, open_sequences=16).collect()
-    tokenizer = Tokenizer.from_str(tokenizer_json)
+    pieces = pack_whole_documents(docs, rank_file(), capacity, open_sequences=16).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         by_doc[p.doc_id].append(p)
@@ -89,5 +90,5 @@ def test_pieces_cover_every_document_and_fill_sequences_without_gaps(spark, toke
     assert len(by_sequence) * capacity < 1.15 * sum(p.length for p in pieces)
 
 
-def test_empty_table(spark, tokenizer_json):
-    assert pack_whole_documents(spark.createDataFrame([], "doc_id bigint, text string"), tokenizer_json).count() == 0
+def test_empty_table(spark):
+    assert pack_whole_documents(spark.createDataFrame([], "doc_id bigint, text string"), rank_file()).count() == 0
