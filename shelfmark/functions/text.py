@@ -93,9 +93,10 @@ def digits_only(c: Column | str) -> Column:
 
 
 def isbn_key(data: Column | str) -> Column:
-    """Index form of an ISBN subfield: first blank-separated token, upper case.
+    """Index form of an ISBN subfield: the first token between white space,
+    upper case.
 
-    NULL or blank data gives NULL, so it never forms an index entry.
+    NULL data, and data of white space alone, gives NULL, so it never forms an
+    index entry.
     """
-    token = F.split(F.trim(_col(data)), r"\s+").getItem(0)
-    return F.when(F.trim(_col(data)) == "", F.lit(None)).otherwise(F.upper(token))
+    return F.nullif(F.upper(F.regexp_extract(_col(data), r"\S+", 0)), F.lit(""))

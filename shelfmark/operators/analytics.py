@@ -10,8 +10,6 @@ or key holding a third of all rows never lands whole in one task.
 from __future__ import annotations
 
 import datetime as dt
-import itertools
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +17,8 @@ from pyspark.sql import functions as F
 from shelfmark.functions import codes
 from shelfmark.functions.periods import Period, add_months, trailing_days, ts_lit
 from shelfmark.plans.catalog import isbn_entries
+from shelfmark.plans.components import shared_key_components, star_components
 from shelfmark.plans.decode import decode_transactions, event_headers, event_values
-from shelfmark.session import checkpoint_dir
 from shelfmark.sources.tables import LibraryTables
 
 _DETAIL = "(SELECT transaction_id, transaction_sub_type_id AS s, num_value AS v FROM transaction_details)"
@@ -352,89 +350,11 @@ WHERE h.holds > 0 AND h.holds >= 3 * coalesce(c.copies, 0)
 # ISBN duplicate clusters: connected components of the bib-ISBN graph.
 
 
-def _both_ways(e: DataFrame) -> DataFrame:
-    return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-
-
-def _large_star(e: DataFrame) -> DataFrame:
-    """Link every neighbour of u that is not smaller than u to the smallest
-    node of u's neighbourhood."""
-    d = _both_ways(e)
-    m = d.groupBy("u").agg(F.min("v").alias("_mn")).select("u", F.least("u", "_mn").alias("m"))
-    return (d.where(F.col("v") >= F.col("u")).join(m, "u")
-            .select(F.col("v").alias("u"), F.col("m").alias("v")))
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    """Link u and its smaller neighbours to the smallest of them."""
-    d = _both_ways(e).where(F.col("v") <= F.col("u"))
-    m = d.groupBy("u").agg(F.min("v").alias("m"))
-    return d.join(m, "u").select(F.col("v").alias("u"), "m").unionByName(
-        m.select("u", "m")).select("u", F.col("m").alias("v"))
-
-
-def _normalised(e: DataFrame) -> DataFrame:
-    return e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for a bipartite edge list ``(key, node)``; the
-    component is the smallest node id it contains.
-
-    Each key first becomes a star (every node of the key linked to the key's
-    smallest node), so a key shared by a third of all nodes yields one edge
-    per node, never all pairs.
-    """
-    key_min = edges.groupBy("key").agg(F.min("node").alias("_kmin"))
-    return star_components(edges.join(key_min, "key").select(F.col("node").alias("u"), F.col("_kmin").alias("v")))
-
-
-def star_components(e: DataFrame) -> DataFrame:
-    """``(node, component)`` for links ``(u, v)`` between nodes.
-
-    The graph is contracted by alternating large-star and small-star rounds
-    (Kiveris et al., 2014), which settle in O(log^2 n) rounds.  Every round is a few grouped minima and
-    joins of the edge list, distributed like any shuffle; its result is
-    written to the session's shared checkpoint folder and read back, which
-    cuts the lineage, keeps each round's plan as small as the first and lets a
-    lost executor cost at most one round; the files of the round before are then
-    removed.
-    """
-    spark = e.sparkSession
-    work = f"{checkpoint_dir(spark).rstrip('/')}/shelfmark/components-{uuid.uuid4().hex}"
-
-    def materialise(df: DataFrame, n: int) -> tuple[DataFrame, tuple]:
-        """The stored round and a fingerprint of its edges."""
-        _normalised(df).write.parquet(f"{work}/round-{n}")
-        stored = spark.read.schema(df.schema).parquet(f"{work}/round-{n}")
-        edge = F.xxhash64("u", "v")
-        return stored, tuple(stored.agg(F.count(F.lit(1)), F.bit_xor(edge), F.sum(edge % (1 << 31))).first())
-
-    def discard(n: int) -> None:
-        path = spark._jvm.org.apache.hadoop.fs.Path(f"{work}/round-{n}")
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-    e, mark = materialise(e, 0)
-    for n in itertools.count(1):
-        e, new = materialise(_small_star(_large_star(e)), n)
-        discard(n - 1)
-        if new == mark:
-            break
-        mark = new
-    return (_both_ways(e).groupBy(F.col("u").alias("node"))
-            .agg(F.least(F.min("v"), F.first("u")).alias("component")))
-
-
 def isbn_duplicate_clusters(t: LibraryTables) -> DataFrame:
     """Bibs linked directly or through chains of shared ISBNs, with the
     smallest bib id of their cluster and its size (clusters of two or more)."""
-    edges = isbn_entries(t).select(F.col("isbn").alias("key"),
-                                   F.col("bibliographic_record_id").alias("node")).distinct()
-    # An ISBN on a single bib links nothing, and a bib whose ISBNs are all
-    # unique forms a cluster of one, which the report leaves out; so only
-    # shared ISBNs enter the graph, which at scale removes most of it.
-    shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("_bibs")).where(F.col("_bibs") > 1)
-    comp = connected_components(edges.join(shared.select("key"), "key", "left_semi"))
+    comp = shared_key_components(isbn_entries(t).select(
+        F.col("isbn").alias("key"), F.col("bibliographic_record_id").alias("node")).distinct())
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (comp.join(sizes.where(F.col("cluster_size") >= 2), "component")
             .select(F.col("node").alias("bibliographic_record_id"),
@@ -447,9 +367,9 @@ def run_isbn_duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 ISBN_DUPLICATE_CLUSTERS_SQL = """
 WITH RECURSIVE e AS (
-  SELECT DISTINCT upper(regexp_split_to_array(trim(s.data), '\\s+')[1]) AS isbn, t.bibliographic_record_id AS bib
+  SELECT DISTINCT upper(regexp_extract(s.data, '\\S+')) AS isbn, t.bibliographic_record_id AS bib
   FROM bib_tags t JOIN bib_subfields s ON s.bibliographic_tag_id = t.bibliographic_tag_id
-  WHERE t.tag_number = 20 AND s.subfield = 'a' AND s.data IS NOT NULL AND trim(s.data) <> ''
+  WHERE t.tag_number = 20 AND s.subfield = 'a' AND regexp_matches(s.data, '\\S')
 ), pairs AS (
   SELECT DISTINCT a.bib AS x, b.bib AS y FROM e a JOIN e b ON a.isbn = b.isbn
 ), reach(x, y) AS (

@@ -27,9 +27,9 @@ from shelfmark.plans.catalog import (
 from shelfmark.sources.tables import LibraryTables
 
 _ISBN_SQL = """
-  SELECT upper(regexp_split_to_array(trim(s.data), '\\s+')[1]) AS isbn, t.bibliographic_record_id
+  SELECT upper(regexp_extract(s.data, '\\S+')) AS isbn, t.bibliographic_record_id
   FROM bib_tags t JOIN bib_subfields s ON s.bibliographic_tag_id = t.bibliographic_tag_id
-  WHERE t.tag_number = 20 AND s.subfield = 'a' AND s.data IS NOT NULL AND trim(s.data) <> ''
+  WHERE t.tag_number = 20 AND s.subfield = 'a' AND regexp_matches(s.data, '\\S')
 """
 
 _CONTEXT_SQL = """

@@ -470,14 +470,15 @@ RECORD_KEYS = {"item": ("item_records", "item_record_id"), "patron": ("patrons",
 
 def lookup_ids(t: LibraryTables, entity: str, ids: Iterable[int] | DataFrame) -> DataFrame:
     """The listed record ids that exist, once each, for saving as a record
-    set.  ``ids`` is a list or a DataFrame with an ``id`` column."""
+    set.  ``ids`` is a list or a DataFrame with an ``id`` column; missing ids
+    in it are passed over."""
     table, key = RECORD_KEYS[entity]
     records = t.table(table).select(F.col(key).alias("record_id"))
     if isinstance(ids, DataFrame):
         wanted = ids.select(F.col("id").alias("record_id")).distinct()
         found = records.join(wanted, "record_id", "left_semi")
     else:
-        found = records.where(F.col("record_id").isin(sorted(set(ids))))
+        found = records.where(F.col("record_id").isin(sorted({i for i in ids if i is not None})))
     return found.select(F.lit(entity).alias("entity"), "record_id").distinct()
 
 

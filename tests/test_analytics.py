@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.operators import analytics
+from shelfmark.plans.components import connected_components
 from shelfmark.plans.decode import event_headers, event_values
 from shelfmark.sources.tables import LibraryTables
 from tests.builders import tables, ts
@@ -54,7 +55,7 @@ def test_connected_components_match_union_find(spark, shape):
         edges = [(0, n) for n in range(0, 300, 3)] + [(n, n) for n in range(1, 300, 3)] + \
                 [(n - 1, n) for n in range(2, 300, 3)]
     df = spark.createDataFrame(edges, "key long, node long")
-    got = {r.node: r.component for r in analytics.connected_components(df).collect()}
+    got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == _union_find(edges)
 
 

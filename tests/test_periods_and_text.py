@@ -84,9 +84,10 @@ def test_currency_text_rounds_half_up(spark):
 
 
 def test_isbn_key(spark):
-    df = spark.createDataFrame([("  9780306406157 (pbk.) ",), ("978030640615x",), ("   ",), (None,)], "d string")
+    df = spark.createDataFrame([("  9780306406157 (pbk.) ",), ("978030640615x",), ("   ",), (None,),
+                                ("\t9780306406157\tpbk",), (" \t\n",)], "d string")
     got = [r.k for r in df.select(isbn_key("d").alias("k")).collect()]
-    assert got == ["9780306406157", "978030640615X", None, None]
+    assert got == ["9780306406157", "978030640615X", None, None, "9780306406157", None]
 
 
 def test_reports_do_not_depend_on_the_session_time_zone(spark, sf001):

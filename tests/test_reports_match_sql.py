@@ -15,6 +15,7 @@ from tests.compare import assert_same
 MODULES = (
     "shelfmark.operators.catalog", "shelfmark.operators.items", "shelfmark.operators.patrons",
     "shelfmark.operators.circulation", "shelfmark.operators.lending", "shelfmark.operators.loans", "shelfmark.operators.snapshots",
+    "shelfmark.operators.clean_up", "shelfmark.operators.planning",
     "shelfmark.operators.analytics", "shelfmark.operators.reference_data", "shelfmark.sources.loader",
     "shelfmark.sources.log_store", "shelfmark.jobs.exports",
 )
