@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shelfmark.functions.periods import Period, previous_half_year, previous_month
 from shelfmark.operators import circulation, lending, snapshots
-from shelfmark.sources.csv_sink import count_written, export_csv
+from shelfmark.sources.csv_sink import export_csv
 from shelfmark.sources.storage import shared_dir
 from shelfmark.sources.tables import LibraryTables
 
@@ -41,12 +41,11 @@ def preview(df: DataFrame, n: int = 10) -> DataFrame:
     return df.limit(n)
 
 
-def _export_one(spark: SparkSession, report: str, build: Callable[[], DataFrame], small: bool,
+def _export_one(report: str, build: Callable[[], DataFrame], small: bool,
                 label: str, out_root: str) -> tuple[str, str, int]:
     file_label = f"{report}_{label}"
     path = f"{out_root.rstrip('/')}/{file_label}"
-    export_csv(build(), path, single_file=small)
-    written = count_written(spark, path)
+    written = export_csv(build(), path, single_file=small)
     log.info("%s: %d rows written to %s", file_label, written, path)
     return report, file_label, written
 
@@ -57,7 +56,7 @@ def _run_exports(spark: SparkSession, reports: list[tuple[str, Callable[[], Data
     any failed."""
     rows, failures = [], []
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures = [(report, pool.submit(_export_one, spark, report, build, small, label, out_root))
+        futures = [(report, pool.submit(_export_one, report, build, small, label, out_root))
                    for report, build, small in reports]
         for report, future in futures:
             try:

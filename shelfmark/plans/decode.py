@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.periods import Period
@@ -51,16 +51,32 @@ def event_headers(t: LibraryTables, types: Iterable[int] | None = None,
     return h
 
 
+def period_ids(t: LibraryTables, period: Period) -> Column:
+    """Filter on the range of event ids that the period's headers have.
+
+    Event ids follow time but for late uploads, so the range lets a scan of the
+    details skip most other periods by the statistics in the files.  Finding it
+    reads two columns of the headers, once for each table set and period.
+    """
+    if period not in t.id_ranges:
+        h = t.transaction_headers.where(period.contains("tran_client_date"))
+        t.id_ranges[period] = tuple(h.agg(F.min("transaction_id"), F.max("transaction_id")).first())
+    first, last = t.id_ranges[period]
+    return F.lit(False) if first is None else F.col("transaction_id").between(first, last)
+
+
 def event_details(t: LibraryTables, subtypes: Iterable[int] | None,
                   period: Period | None = None) -> DataFrame:
-    """Detail rows of the listed subtypes.  From a month-partitioned log the
-    period's months are pruned before any file is read, as a detail is stored
-    in its header's month."""
+    """Detail rows of the listed subtypes that the period's events can have.
+
+    From a month-partitioned log the period's months are pruned before any file
+    is read, as a detail is stored in its header's month; otherwise the scan gets
+    the range of the period's event ids."""
     d = t.transaction_details
     if subtypes is not None:
         d = d.where(F.col("transaction_sub_type_id").isin(sorted(set(subtypes))))
-    if period is not None and "month" in d.columns:
-        d = d.where(month_range_filter(period))
+    if period is not None:
+        d = d.where(month_range_filter(period) if "month" in d.columns else period_ids(t, period))
     return d
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.sources.storage import write_counted
+
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -32,11 +34,11 @@ CSV_OPTIONS = {
 }
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write ``df`` as CSV to the folder ``path``, replacing what was there."""
+def export_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
+    """Write ``df`` as CSV to the folder ``path``, replacing what was there, and
+    return the number of rows."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    return path
+    return write_counted(out, lambda writer: writer.mode("overwrite").options(**CSV_OPTIONS).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -45,8 +47,3 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
-
-
-def count_written(spark: SparkSession, path: str) -> int:
-    """Data rows in an exported report, header lines excluded."""
-    return read_csv(spark, path).count()

@@ -14,13 +14,12 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shelfmark.sources.schemas import KEYS, LIBRARY_TABLES, NOT_NULL, SCHEMAS
-from shelfmark.sources.storage import shared_dir
+from shelfmark.sources.storage import shared_dir, write_counted
 from shelfmark.sources.tables import LibraryTables
 
 log = logging.getLogger(__name__)
@@ -59,34 +58,18 @@ def load_table(spark: SparkSession, source: str, table: str, out_root: str) -> t
     broken ones to ``<out>/_quarantine/<table>.parquet``.  Returns the
     loaded and quarantined row counts.
 
-    A keyed table's flags need a shuffle on the key, so they are cached and
-    counted while cached; a keyless table's flags are plain filters, so it is
-    scanned once per output instead of cached (the largest table, the log's
-    details, has no key) and its counts come from the written files.
+    Each output is written straight from the scan and counted while it is
+    written.  Nothing is cached, as the scan with its few repeated keys is cheaper
+    to repeat than a whole table is to keep.
     """
     raw = spark.read.schema(SCHEMAS[table]).parquet(f"{source.rstrip('/')}/{table}.parquet")
-    keyed = bool(KEYS[table])
     flagged = flag_broken_rows(raw, table)
-    if keyed:
-        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    good_path, bad_path = f"{out_root}/{table}.parquet", f"{out_root}/_quarantine/{table}.parquet"
-    try:
-        good = flagged.where(F.col("_reason").isNull()).select(*raw.columns)
-        bad = flagged.where(F.col("_reason").isNotNull()).select(
-            F.lit(table).alias("table_name"), F.col("_reason").alias("reason"),
-            F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("row_json"))
-        if keyed:
-            tally = flagged.agg(F.count(F.lit(1)).alias("n"), F.count(F.col("_reason")).alias("bad")).first()
-        good.write.mode("overwrite").parquet(good_path)
-        bad.write.mode("overwrite").parquet(bad_path)
-    finally:
-        if keyed:
-            flagged.unpersist()
-    if keyed:
-        loaded, quarantined = tally["n"] - tally["bad"], tally["bad"]
-    else:
-        loaded = spark.read.parquet(good_path).count()
-        quarantined = spark.read.parquet(bad_path).count()
+    good = flagged.where(F.col("_reason").isNull()).select(*raw.columns)
+    bad = flagged.where(F.col("_reason").isNotNull()).select(
+        F.lit(table).alias("table_name"), F.col("_reason").alias("reason"),
+        F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("row_json"))
+    loaded = write_counted(good, lambda w: w.mode("overwrite").parquet(f"{out_root}/{table}.parquet"))
+    quarantined = write_counted(bad, lambda w: w.mode("overwrite").parquet(f"{out_root}/_quarantine/{table}.parquet"))
     log.info("loaded %s: %d rows, %d quarantined", table, loaded, quarantined)
     return loaded, quarantined
 

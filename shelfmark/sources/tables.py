@@ -41,6 +41,7 @@ class LibraryTables:
         self.log_store = log_store.rstrip("/") if log_store else None
         self.format = format
         self.options = dict(options or {})
+        self.id_ranges: dict = {}  # first and last event id of periods asked for
 
     def path(self, name: str) -> str:
         if self.root is None:

@@ -13,6 +13,7 @@ from shelfmark.jobs import exports
 from shelfmark.operators import circulation
 from shelfmark.plans.decode import decode_transactions
 from shelfmark.sources.csv_sink import export_csv, read_csv
+from shelfmark.sources.storage import replace_table, superseded_loads
 from shelfmark.sources.loader import load_library_tables
 from shelfmark.sources.log_store import partition_transaction_log, partitioned_tables
 from shelfmark.sources.tables import LibraryTables
@@ -119,6 +120,18 @@ def test_export_attempts_every_report_then_fails(spark, tmp_path):
     assert os.path.isdir(tmp_path / "Good_202412")
 
 
+def test_preview_shows_the_first_rows(spark):
+    assert exports.preview(spark.range(50).orderBy("id"), 3).collect() == spark.range(3).collect()
+
+
+def test_replaced_tables_stay_listed_until_deleted(spark, tmp_path):
+    root = str(tmp_path / "stored")
+    for n in (3, 2):
+        assert replace_table(spark.range(n), root).count() == n
+    (old,) = superseded_loads(spark, root)
+    assert spark.read.parquet(old).count() == 3
+
+
 def test_semiannual_label():
     assert exports.semiannual_label(Period("2024-07-01", "2025-01-01")) == "202407_202412"
     assert exports.monthly_label(dt.datetime(2025, 1, 6)) == "202412"

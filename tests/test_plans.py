@@ -29,6 +29,7 @@ def test_flagship_reads_details_once_with_pushed_filters(spark, sf001):
     scans = re.findall(r"Location: \S+ \[\S*transaction_details\.parquet\]", text)
     assert len(scans) == 1, text
     assert "GreaterThanOrEqual(tran_client_date" in text
+    assert re.search(r"PushedFilters: \[[^\n]*GreaterThanOrEqual\(transaction_id,\d+\), LessThanOrEqual\(transaction_id,\d+\)", text), text
     assert "transaction_sub_type_id" in text.split("PushedFilters")[1] or "In(transaction_sub_type_id" in text
     for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert banned not in text
