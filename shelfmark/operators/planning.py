@@ -6,6 +6,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -231,3 +234,81 @@ SELECT (p.q // 4) || '-Q' || (p.q % 4 + 1) AS cohort, a.q - p.q AS quarters_sinc
        any_value(s.n) AS cohort_patrons, COUNT(*) / any_value(s.n) AS share
 FROM a JOIN p USING (patron_id) JOIN sizes s ON s.q = p.q WHERE a.q >= p.q GROUP BY p.q, a.q
 """
+
+# --------------------------------------------------------------------------
+# Copies for waiting holds.
+
+
+def waiting_holds(t: LibraryTables) -> DataFrame:
+    """``(hold_id, since, bib, pickup_branch_id)``: holds whose latest event is
+    their creation or leaves them pending, with the date of the first event and
+    the latest one's title and pickup branch."""
+    sub = F.col("transaction_sub_type_id")
+    least = lambda s: F.min(F.when(sub == s, F.col("num_value")))
+    logged = (event_details(t, [codes.SUB_HOLD_REQUEST, codes.SUB_BIB, codes.SUB_PICKUP_BRANCH]).groupBy("transaction_id")
+              .agg(F.collect_set(F.when(sub == codes.SUB_HOLD_REQUEST, F.col("num_value"))).alias("holds"),
+                   least(codes.SUB_BIB).alias("bib"), least(codes.SUB_PICKUP_BRANCH).alias("pickup_branch_id")))
+    events = (event_headers(t, [*codes.HOLD_EVENTS, codes.HOLD_TRANSFERRED]).where(F.col("tran_client_date").isNotNull())
+              .select("transaction_id", "transaction_type_id", F.col("tran_client_date").alias("at"))
+              .join(logged, "transaction_id").select("*", F.explode("holds").alias("hold_id")))
+    holds = events.groupBy("hold_id").agg(
+        F.min("at").alias("since"), F.max(F.struct("at", "transaction_id", "transaction_type_id", "bib", "pickup_branch_id")).alias("last"))
+    return (holds.where(F.col("last.transaction_type_id").isin(codes.HOLD_CREATED, codes.HOLD_PENDING)
+                        & F.col("last.bib").isNotNull() & F.col("last.pickup_branch_id").isNotNull())
+            .select("hold_id", "since", "last.bib", "last.pickup_branch_id"))
+
+
+ROUTED = ("hold_id bigint, bibliographic_record_id bigint, pickup_branch_id bigint, item_record_id bigint, "
+          "assigned_branch_id int")
+
+
+def _give_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Serve a stream of titles, each with its free copies before its holds in
+    the order of their turn."""
+    kinds = [pa.int64()] * 4 + [pa.int32()]
+    title, free = None, {}
+    for batch in batches:
+        served = []
+        for bib, hold_id, pickup, item, branch, routes in zip(*(c.to_pylist() for c in batch.columns)):
+            if bib != title:
+                title, free = bib, {}
+            if hold_id is None:
+                free.setdefault(branch, []).append(item)  # largest item id first
+                continue
+            best = None
+            for route in routes or ():
+                if best and route["sequence"] > best[0]:
+                    break
+                if free.get(route["responder"]):
+                    found = (route["sequence"], free[route["responder"]][-1], route["responder"])
+                    best = min(best, found) if best else found
+            if best:
+                free[best[2]].pop()
+            served.append((hold_id, bib, pickup, best and best[1], best and best[2]))
+        columns = zip(*served) if served else [[]] * len(kinds)
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [c.split()[0] for c in ROUTED.split(", ")])
+
+
+def route_waiting_holds(t: LibraryTables) -> DataFrame:
+    """Every waiting hold with the free copy that it gets, if any.
+
+    Holds of a title are served by the date of their first event.  Each takes,
+    among the copies left, the one whose branch comes first in the pickup
+    branch's primary order, then the one with the smallest item id.  Titles are
+    independent: each streams through one task in the order of its holds, which
+    remembers the title's free copies only.
+    """
+    holds = waiting_holds(t)
+    routes = (t.hold_routing_sequences.where(F.col("primary_secondary_flag") == 1)
+              .groupBy(F.col("requester_branch_id").cast("bigint").alias("pickup_branch_id"))
+              .agg(F.array_sort(F.collect_set(F.struct("sequence", F.col("responder_branch_id").alias("responder")))).alias("routes")))
+    copies = (t.item_records.where((F.col("item_status_id") == codes.ITEM_IN) & (F.col("record_status_id") == codes.RECORD_FINAL) & F.col("holdable"))
+              .select(F.col("associated_bib_record_id").alias("bib"), F.col("item_record_id").alias("item"), F.col("assigned_branch_id").alias("branch"))
+              .distinct().join(holds.select("bib"), "bib", "left_semi"))
+    turns = (holds.join(routes, "pickup_branch_id", "left").unionByName(copies, allowMissingColumns=True)
+             .repartition("bib").sortWithinPartitions("bib", F.col("since").asc_nulls_first(), F.desc("item"), "hold_id"))
+    return turns.select("bib", "hold_id", "pickup_branch_id", "item", "branch", "routes").mapInArrow(_give_copies, ROUTED)
+
+
+def run_route_waiting_holds(spark: SparkSession, root: str) -> DataFrame:
+    return route_waiting_holds(LibraryTables(spark, root))

@@ -73,3 +73,10 @@ def branch_scope(df: DataFrame, t: LibraryTables, column: str,
         scope = scope.where(F.col("organization_id").isin(sorted(set(branches))))
     scope = scope.select(F.col("organization_id").alias("_scope_id"))
     return df.join(scope, df[column] == scope["_scope_id"], "left_semi")
+
+
+def named_codes(t: LibraryTables, code_type: str, id_name: str, name_name: str) -> DataFrame:
+    """Codes of one type with their names, once each, without trailing blanks.
+    Every type numbers its codes from one."""
+    return (t.code_names.where(F.col("code_type") == code_type)
+            .groupBy(F.col("code_id").alias(id_name)).agg(F.min(F.rtrim("name")).alias(name_name)))

@@ -91,6 +91,23 @@ SCHEMAS: dict[str, StructType] = {
         ("patron_agency_code", S), ("patron_home_library", S), ("local", B),
         ("hold_till_date", T),
     ),
+    "code_names": _schema(("code_type", S), ("code_id", I), ("name", S)),
+    "hold_routing_sequences": _schema(
+        ("requester_branch_id", I), ("responder_branch_id", I), ("primary_secondary_flag", I),
+        ("sequence", I), ("max_days_in_rtf", I),
+    ),
+    "item_templates": _schema(
+        ("item_template_id", L), ("name", S), ("organization_owner_id", I), ("assigned_branch_id", I),
+        ("assigned_collection_id", I), ("shelf_location_id", I), ("material_type_id", I),
+        ("loan_period_code_id", I), ("fine_code_id", I), ("statistical_code_id", I), ("renewal_limit", I),
+        ("name_of_piece", S), ("call_number_prefix", S), ("classification_number", S), ("cutter_number", S),
+        ("call_number_suffix", S), ("copy_number", S), ("loanable_outside_system", B), ("holdable", B),
+        ("holdable_by_branch", B),
+    ),
+    "funds": _schema(
+        ("fund_id", L), ("name", S), ("alternative_name", S), ("parent_fund_id", L), ("organization_id", I),
+        ("type_id", I),
+    ),
 }
 
 # Columns that may never be NULL in a loaded table.

@@ -113,3 +113,19 @@ class LibraryTables:
     @cached_property
     def ill_requests(self) -> DataFrame:
         return self.table("ill_requests")
+
+    @cached_property
+    def code_names(self) -> DataFrame:
+        return self.table("code_names")
+
+    @cached_property
+    def hold_routing_sequences(self) -> DataFrame:
+        return self.table("hold_routing_sequences")
+
+    @cached_property
+    def item_templates(self) -> DataFrame:
+        return self.table("item_templates")
+
+    @cached_property
+    def funds(self) -> DataFrame:
+        return self.table("funds")

@@ -13,6 +13,7 @@ TABLES = (
     "organizations", "shelf_locations", "bib_records", "bib_tags", "bib_subfields",
     "item_records", "patrons", "transaction_headers", "transaction_details",
     "item_checkouts", "notification_queue", "ill_requests",
+    "code_names", "hold_routing_sequences", "item_templates", "funds",
 )
 
 

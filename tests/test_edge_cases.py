@@ -241,17 +241,11 @@ def test_item_system_blocks_and_templates(spark):
     got = sorted((r.item_record_id, r.system_block_id, r.block_description)
                  for r in items.item_system_blocks(t, blocks, names, 20).collect())
     assert got == [(10, 1, "Item in transit"), (10, 2, None), (12, 1, "Item in transit")]
-    templates = spark.createDataFrame(
-        [(5, "Adult book", 20, 20, 1, 1)],
-        "item_template_id int, name string, organization_owner_id int, assigned_branch_id int, "
-        "shelf_location_id int, material_type_id int")
-    for c in ("assigned_collection_id", "loan_period_code_id", "fine_code_id", "statistical_code_id"):
-        templates = templates.withColumn(c, F.lit(None).cast("int"))
-    for c in ("call_number_prefix", "classification_number", "cutter_number", "call_number_suffix"):
-        templates = templates.withColumn(c, F.lit(None).cast("string"))
-    for c in ("holdable", "holdable_by_branch", "loanable_outside_system"):
-        templates = templates.withColumn(c, F.lit(True))
-    row = reference_data.item_templates(t, templates, 20).first()
+    template = {"item_template_id": 5, "organization_owner_id": 20, "assigned_branch_id": 20, "shelf_location_id": 1, "fine_code_id": 3}
+    names = [{"code_type": "fine", "code_id": 3, "name": "Per day "}, {"code_type": "collection", "code_id": 3, "name": "Maps"}]
+    t = t.with_tables(item_templates=frame(spark, "item_templates", [template]), code_names=frame(spark, "code_names", names))
+    row = reference_data.item_templates(t, 20).first()
+    assert (row.fine_code, row.collection) == ("3--Per day", "--")
     assert (row.branch, row.shelf_location) == ("20--Central", "1--Adult Fiction")
 
 

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.operators.planning import branch_checkout_forecast, shared_borrowers
+from shelfmark.operators.planning import branch_checkout_forecast, route_waiting_holds, shared_borrowers, waiting_holds
 from shelfmark.plans.decode import event_headers
 from shelfmark.sources.tables import LibraryTables
 from tests.builders import tables, ts
@@ -48,3 +48,31 @@ def test_forecast_of_a_short_history_and_of_none(spark):
     assert branch_checkout_forecast(tables(spark), "2024-07-01").count() == 0
     with pytest.raises(ValueError):
         branch_checkout_forecast(tables(spark), "2024-07-02")
+
+
+def test_every_hold_takes_the_best_copy_left(spark, sf001):
+    t = LibraryTables(spark, sf001)
+    rank = {}
+    for r in t.hold_routing_sequences.where("primary_secondary_flag = 1").collect():
+        key = r.requester_branch_id, r.responder_branch_id
+        rank[key] = min(r.sequence, rank.get(key, r.sequence))
+    free = defaultdict(dict)
+    for r in t.item_records.where("item_status_id = 1 AND record_status_id = 1 AND holdable").collect():
+        free[r.associated_bib_record_id][r.item_record_id] = r.assigned_branch_id
+    expected = set()
+    for h in sorted(waiting_holds(t).collect(), key=lambda h: (h.since, h.hold_id)):
+        copies = free[h.bib]
+        choice = min(((rank[h.pickup_branch_id, b], i) for i, b in copies.items() if (h.pickup_branch_id, b) in rank), default=(None, None))[1]
+        expected.add((h.hold_id, h.bib, h.pickup_branch_id, choice, copies.pop(choice, None)))
+    found = [tuple(r) for r in route_waiting_holds(t).collect()]
+    assert set(found) == expected and len(found) == len(expected)
+
+
+def test_waiting_holds_follow_their_latest_event(spark):
+    events = [(1, 6005, 3), (2, 6006, 4), (3, 6010, 5), (4, 6005, 1), (5, 6010, None), (6, 6005, 2)]
+    headers = [{"transaction_id": i, "transaction_type_id": kind, "tran_client_date": day and ts(2024, 5, day)} for i, kind, day in events]
+    values = {1: (7, 40, 3), 2: (7, 40, 3), 3: (7, 41, 4), 4: (8, 40, None), 5: (9, 40, 3), 6: (10, 42, 3)}
+    details = [{"transaction_id": i, "transaction_sub_type_id": sub, "num_value": v}
+               for i, held in values.items() for sub, v in zip((233, 36, 130), held) for _ in range(2)]
+    found = {tuple(r) for r in waiting_holds(tables(spark, transaction_headers=headers, transaction_details=details)).collect()}
+    assert found == {(7, ts(2024, 5, 3), 41, 4), (10, ts(2024, 5, 2), 42, 3)}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators.circulation import DECODE_OPTIONAL, DECODE_REQUIRED, decode_transaction_log
 from shelfmark.streaming.checkout_counts import checkout_counts, stream_checkout_counts
 from shelfmark.streaming.checkout_decode import stream_checkout_decode
+from shelfmark.streaming.hold_status import hold_changes, hold_events, hold_status, stream_hold_status
 from tests.builders import frame, tables, ts
 
 
@@ -55,3 +56,20 @@ def test_decode_stream_with_details_before_and_after_headers(spark, tmp_path):
     want = decode_transaction_log(t, [6001], None, DECODE_REQUIRED, DECODE_OPTIONAL)
     assert _rows(got) == _rows(want)
     assert got.count() == 4
+
+
+def test_hold_status_takes_events_in_any_order_and_survives_restarts(spark, tmp_path):
+    hl, dl, ckpt, out = (str(tmp_path / name) for name in ("h", "d", "ckpt", "out"))
+    headers = _headers([(1, 6005, ts(2024, 4, 1)), (2, 6006, ts(2024, 4, 9)), (3, 6010, ts(2024, 4, 3)), (4, 6001, ts(2024, 5, 1)),
+                        (5, 6013, None), (6, 6008, ts(2024, 4, 2))])
+    details = [{"transaction_id": t, "transaction_sub_type_id": 233, "num_value": h} for t, h in
+               ((1, 70), (1, 70), (2, 70), (3, 70), (4, 70), (5, 70), (6, 71), (3, 71), (6, None))]
+    arrivals = [(headers[1:2], details[:1] + details[3:]), (headers[:1] + headers[2:], details[2:3]), ([], details[:3] + details[6:])]
+    for h, d in arrivals:  # repeated details arrive with every part
+        if h:
+            frame(spark, "transaction_headers", h).write.mode("append").parquet(hl)
+        frame(spark, "transaction_details", d).write.mode("append").parquet(dl)
+        got = stream_hold_status(spark, hl, dl, ckpt, out)
+    assert _rows(got) == [(70, 6006, ts(2024, 4, 9), ts(2024, 4, 1), 3), (71, 6010, ts(2024, 4, 3), None, 2)]
+    t = tables(spark, transaction_headers=headers, transaction_details=details)
+    assert _rows(got) == _rows(hold_status(hold_changes(hold_events(t.transaction_headers, t.transaction_details))))
