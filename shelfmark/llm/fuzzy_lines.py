@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators.analytics import star_components
+from shelfmark.plans.components import star_components
 from shelfmark.session import checkpoint_dir
 
 PERMUTATIONS = 24

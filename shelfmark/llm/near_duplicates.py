@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.fuzzy_lines import stored
 from shelfmark.llm.sequences import mix, over_slices, prefix_sums, stretch, words_of
-from shelfmark.operators.analytics import star_components
+from shelfmark.plans.components import star_components
 
 SKETCH = 96  # hashes kept for estimates
 LISTED = 12  # of these, hashes that open an inverted list
@@ -160,6 +160,22 @@ def _in_blocks(members: DataFrame, key: str, size: str, ranges: int) -> DataFram
             .withColumn("range", F.pmod(F.xxhash64(key, "low", "high"), F.lit(ranges))).drop("_own", "_other", size))
 
 
+def rows_with(docs: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose key occurs in ``wanted``, and a few others.
+
+    Keys are marked in a table of 2**24 bits, at most 2**18 rows, which is small
+    enough to go to every task at any size of the data.  Long texts that a join
+    would drop are thus dropped before they are shuffled; with very many wanted
+    keys the table fills up and less is dropped.
+    """
+    slot = F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(1 << 24))
+    bit = F.expr("shiftleft(1L, cast(_slot % 64 as int))")
+    marked = wanted.select(slot.alias("_slot")).select(F.shiftright("_slot", 6).alias("_word"), bit.alias("_bit"))
+    table = marked.groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    return (docs.withColumns({"_slot": slot, "_word": F.shiftright(slot, 6)}).join(F.broadcast(table), "_word")
+            .where(F.col("_bits").bitwiseAND(bit) != 0).select(*docs.columns))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every document.
 
@@ -189,7 +205,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         _estimate(threshold), "u bigint, v bigint")
     clusters = star_components(stored(candidates, "candidates")).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("members"))
-    texts = docs.join(clusters.join(sizes, "cluster"), "doc_id")
+    clusters = stored(clusters.join(sizes, "cluster"), "clusters")
+    texts = rows_with(docs, "doc_id", clusters).join(clusters, "doc_id")
     links = _in_blocks(texts, "cluster", "members", ranges).groupBy("range").applyInArrow(
         _verify(words, percent), "u bigint, v bigint")
     found = star_components(stored(links, "links")).select(F.col("node").alias("first_id"), "component")
