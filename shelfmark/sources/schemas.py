@@ -149,4 +149,5 @@ KEYS: dict[str, tuple[str, ...]] = {
     "ill_requests": ("ill_request_id",),
 }
 
-LIBRARY_TABLES: tuple[str, ...] = tuple(SCHEMAS)
+# Tables that the loader validates.
+LIBRARY_TABLES: tuple[str, ...] = tuple(NOT_NULL)
