@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm.fuzzy_lines import small_side, stored
+from shelfmark.llm.steps import small_side, stored
 
 RADIUS = 18  # differing bits, of 64, up to which every pair is found
 

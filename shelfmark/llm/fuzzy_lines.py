@@ -2,46 +2,89 @@
 
 MinHash over character shingles: the smallest hashes of a line's shingles under
 several permutations form its signature, and lines that agree on a band of it
-are candidates.  Each band's lines are first compared with one of them, on their
-full sets of shingles; then every two lines of a band that no chain of links
-joins yet are compared.  Lines linked directly or through others form a
-component, of which the first line in the corpus stays.  All of it is DataFrame
-operations.
+meet.  Of these, pairs whose signatures agree as often as similar lines do form
+clusters, and inside a cluster the full sets of shingles are compared.  Lines
+linked directly or through others form a component, of which the first line in
+the corpus stays.
+
+Signatures and comparisons are vectorised in Arrow batches; joins, groups and
+components are DataFrame operations.
 """
 
 from __future__ import annotations
 
 import random
-import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.llm.near_duplicates import RANGE_BYTES, in_blocks, linked, rows_with, similar_sets
+from shelfmark.llm.sequences import mix, over_slices
+from shelfmark.llm.steps import small_side, stored
 from shelfmark.plans.components import star_components
-from shelfmark.session import checkpoint_dir
-
-PERMUTATIONS = 24
-# Lines of similarity 0.8 share none of these bands in 0.4% of cases, lines of 0.9 hardly ever.
-BANDS = [[(i + step) % PERMUTATIONS for step in steps]
-         for steps, n in (((0, 1, 4, 9, 15), 24), ((0, 2, 5, 11, 18), 8)) for i in range(n)]
-LOW_BITS = (1 << 31) - 1
-FACTORS = [random.Random(i).randrange(1 << 28, 1 << 31) | 1 for i in range(PERMUTATIONS)]
-PIECE = 16  # shingles cut from one piece of a line
-BLOCK = 1024  # lines of a band compared at once
-SHINGLE = 5
-BROADCAST_ROWS = 1_000_000
-
-
-def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``rows`` (narrow) rows; beyond that
-    Spark joins by shuffling."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
-
 
-def shingles(line: Column) -> Column:
-    """Distinct character shingles; a shorter line is one shingle."""
-    found = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
-    return F.array_distinct(F.when(F.char_length(line) < SHINGLE, F.array(line)).otherwise(found))
+SHINGLE = 5
+PERMUTATIONS = 40
+FACTORS = [np.uint32(random.Random(i).randrange(1 << 31, 1 << 32) | 1) for i in range(PERMUTATIONS)]
+# Lines of similarity 0.8 share one of these bands in 99.8% of cases, lines of 0.9 practically always.
+BANDS = [[(i * PERMUTATIONS // 24 + step) % PERMUTATIONS for step in (0, 1, 4, 9, 15)] for i in range(24)]
+BLANK = " \t\n\v\f\r"
+
+
+def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the character shingles of lines of at least one shingle, and
+    the position of each line's first."""
+    chars = np.frombuffer("".join(lines).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    size = np.array([len(line) for line in lines])
+    found = np.zeros(len(chars) - SHINGLE + 1, np.uint64)
+    for i in range(SHINGLE):
+        found = found * np.uint64(0x100000001B3) + chars[i:i + len(found)]
+    inside = np.ones(len(chars), bool)
+    for i in range(1, SHINGLE):
+        inside[np.cumsum(size) - i] = False
+    count = size - SHINGLE + 1
+    return mix(found[inside[:len(found)]]), np.cumsum(count) - count
+
+
+def _signatures(rows: pa.RecordBatch, texts: list[bytes]) -> pa.RecordBatch | None:
+    """Signature of each distinct line of a slice, two bytes a permutation.
+    Lines too short for a shingle are similar to no other."""
+    lines = {line for t in texts for line in t.decode("utf-8", "replace").split("\n")}
+    lines = [line for line in lines if len(line) >= SHINGLE and line.strip(BLANK)]
+    if not lines:
+        return None
+    hashes, first = shingle_hashes(lines)
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
+    least = np.stack([np.minimum.reduceat(short * f, first) for f in FACTORS], axis=1)
+    ids = np.array([xxhash.xxh64_intdigest(line.encode(), 42) for line in lines], np.uint64)  # as Spark's xxhash64
+    return pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array([r.tobytes() for r in least.astype("<u2")], pa.binary())],
+                                      ["doc_id", "signature"])
+
+
+def _alike(similarity: float) -> Callable:
+    """Pairs whose signatures agree in nearly as many places as expected."""
+    least = round(PERMUTATIONS * (similarity - 0.25))  # 99.9% of the pairs at the limit agree as often
+
+    def test(signatures: list[bytes]) -> np.ndarray:
+        s = np.frombuffer(b"".join(signatures), "<u2").reshape(len(signatures), PERMUTATIONS)
+        same = np.zeros((len(s), len(s)), np.uint8)
+        for column in s.T:
+            same += column[:, None] == column
+        return same >= least
+
+    return test
+
+
+def _similar(similarity: float) -> Callable:
+    def test(lines: list[str]) -> np.ndarray:
+        hashes, first = shingle_hashes(lines)
+        return similar_sets([np.unique(h) for h in np.split(hashes, first[1:])], round(100 * similarity))
+
+    return test
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -50,61 +93,24 @@ def _lines(docs: DataFrame) -> DataFrame:
             .where(F.col("_line").rlike(r"\S")).withColumn("_id", F.xxhash64("_line")))
 
 
-def _signatures(lines: DataFrame) -> DataFrame:
-    """The smallest hash under each permutation for every distinct line of at
-    least one full shingle; a shorter line is similar to no other."""
-    # Finding a character takes a walk from the start, so lines are cut to short overlapping pieces first.
-    pieces = F.regexp_extract_all("_line", F.lit(f"(?s)(?=(.{{{SHINGLE},{PIECE + SHINGLE - 1}}})).{{1,{PIECE}}}"), F.lit(1))
-    placed = lines.select("_id", F.explode(pieces).alias("_piece")).select(
-        "_id", "_piece", F.explode(F.sequence(F.lit(1), F.char_length("_piece") - (SHINGLE - 1))).alias("_at"))
-    hashed = placed.select("_id", F.xxhash64(F.substring("_piece", F.col("_at"), F.lit(SHINGLE))).bitwiseAND(F.lit(LOW_BITS)).alias("_h"))
-    least = [F.min((F.col("_h") * F.lit(f)).bitwiseAND(F.lit(LOW_BITS))).cast("int").alias(f"_m{i}") for i, f in enumerate(FACTORS)]
-    return hashed.groupBy("_id").agg(*least)
-
-
-def _members(signatures: DataFrame) -> DataFrame:
-    """Lines of every band that several lines share, with their number."""
-    bands = F.array(*[F.xxhash64(F.lit(i), *[f"_m{j}" for j in band]) for i, band in enumerate(BANDS)])
-    banded = signatures.select("_id", F.explode(bands).alias("_band"))
-    shared = stored(banded.groupBy("_band").agg(F.count("*").alias("_size")).where("_size > 1"), "bands")
-    return banded.join(small_side(shared), "_band")
-
-
-def _with_hub(members: DataFrame) -> DataFrame:
-    """Each line of a band with one line of it, another one from band to band."""
-    hubs = members.groupBy("_band").agg(F.min_by("_id", F.xxhash64("_band", "_id")).alias("_other"))
-    return members.join(hubs, "_band").where("_id <> _other").select(
-        F.least("_id", "_other").alias("_id"), F.greatest("_id", "_other").alias("_other")).distinct()
-
-
-def _across(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Every two lines that share a band and lie in different groups.  A large
-    band is cut into blocks, of which every two meet once."""
-    placed = members.join(groups.select(F.col("node").alias("_id"), "component"), "_id", "left").withColumn(
-        "_group", F.coalesce("component", "_id")).drop("component")
-    mixed = placed.groupBy("_band").agg(F.min("_group").alias("_low"), F.max("_group").alias("_high")).where("_low < _high")
-    blocks = F.ceil(F.col("_size") / F.lit(BLOCK)).cast("int")
-    cells = (placed.join(mixed.select("_band"), "_band", "left_semi")
-             .withColumn("_own", F.pmod(F.xxhash64("_id"), blocks).cast("int"))
-             .withColumn("_met", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("_band", F.least("_own", "_met").alias("_low"), F.greatest("_own", "_met").alias("_high"), "_own", "_id", "_group"))
-    others = cells.select("_band", "_low", "_high", F.col("_own").alias("_block"), F.col("_id").alias("_other"), F.col("_group").alias("_apart"))
-    return (cells.join(others, ["_band", "_low", "_high"])
-            .where("_id < _other and _group <> _apart and (_low = _high or _own <> _block)").select("_id", "_other").distinct())
-
-
-def _links(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose sets of shingles are similar enough, as ``(u, v)``."""
-    compared = pairs.select("_id").union(pairs.select("_other")).distinct()
-    texts = lines.join(small_side(compared), "_id", "left_semi").groupBy("_id").agg(F.first("_line").alias("_line"))
-    both = (pairs.join(texts, "_id").withColumnRenamed("_line", "_left")
-            .join(texts.select(F.col("_id").alias("_other"), F.col("_line").alias("_right")), "_other"))
-    # Lambda variables hold the sets and counts, which a plain condition would compute anew at each mention.
-    sets = F.array(F.struct(shingles(F.col("_left")).alias("a"), shingles(F.col("_right")).alias("b")))
-    counts = F.transform(sets, lambda s: F.struct(F.size(F.array_intersect(s["a"], s["b"])).alias("common"),
-                                                  (F.size(s["a"]) + F.size(s["b"])).alias("total")))
-    links = both.where(F.exists(counts, lambda c: c["common"] >= similarity * (c["total"] - c["common"])))
-    return stored(links.select(F.col("_id").alias("u"), F.col("_other").alias("v")), "links")
+def line_groups(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """``(node, component)`` over the hashes of similar lines."""
+    total = docs.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
+    ranges = 1 + total // RANGE_BYTES
+    signed = stored(docs.select(F.col("_text").alias("text")).mapInArrow(over_slices(_signatures), "doc_id bigint, signature binary")
+                    .groupBy("doc_id").agg(F.any_value("signature").alias("signature")), "signatures")
+    bands = F.array(*[F.xxhash64(F.lit(i), *[F.substring("signature", 2 * j + 1, 2) for j in band]) for i, band in enumerate(BANDS)])
+    banded = signed.select("doc_id", "signature", F.explode(bands).alias("band"))
+    shared = stored(banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), "bands")
+    members = in_blocks(banded.join(small_side(shared), "band"), "band", "members", ranges)
+    pairs = members.groupBy("range").applyInArrow(linked("band", "signature", _alike(similarity)), "u bigint, v bigint")
+    clusters = star_components(stored(pairs, "pairs")).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    clusters = stored(clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("members")), "cluster"), "clusters")
+    texts = rows_with(lines.select(F.col("_id").alias("doc_id"), "_line"), "doc_id", clusters).join(clusters, "doc_id")
+    texts = texts.groupBy("doc_id", "cluster", "members").agg(F.any_value("_line").alias("text"))
+    links = in_blocks(texts, "cluster", "members", ranges).groupBy("range").applyInArrow(
+        linked("cluster", "text", _similar(similarity)), "u bigint, v bigint")
+    return star_components(stored(links, "links"))
 
 
 def remove_near_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -122,13 +128,7 @@ def remove_near_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     docs = docs.select(*[f"`{c}`" for c in names])
     keyed = docs.withColumns({"_doc": F.col("doc_id").cast("bigint"), "_row": F.xxhash64("doc_id", "text"), "_text": F.col("text")})
     lines = _lines(keyed)
-    members = stored(_members(stored(_signatures(lines), "signatures")), "members")
-    links = _links(stored(_with_hub(members), "pairs"), lines, similarity)
-    groups = star_components(links)
-    more = _links(stored(_across(members, groups), "pairs"), lines, similarity)
-    if not more.isEmpty():
-        groups = star_components(links.union(more))
-
+    groups = line_groups(keyed, lines, similarity)
     places = lines.select("_id", "_doc", "_row", "_no").join(
         groups.select(F.col("node").alias("_id"), "component"), "_id", "left").select(
         F.coalesce("component", "_id").alias("_group"), F.struct("_doc", "_row", "_no").alias("_place"))
@@ -144,13 +144,5 @@ def remove_near_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                          "n_lines", "n_removed")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the session's shared checkpoint folder and read it back,
-    so that later steps neither repeat its work nor depend on lost executors."""
-    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def run_line_dedup(spark: SparkSession, root: str) -> DataFrame:
     return remove_near_lines(spark.read.parquet(f"{root}/documents.parquet"))

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm.fuzzy_lines import stored
 from shelfmark.llm.sequences import mix, over_slices, prefix_sums, stretch, words_of
+from shelfmark.llm.steps import stored
 from shelfmark.plans.components import star_components
 
 SKETCH = 96  # hashes kept for estimates
@@ -130,18 +130,26 @@ def _estimate(threshold: float) -> Callable:
     return work
 
 
-def _verify(size: int, percent: int) -> Callable:
-    """Stars of documents whose full shingle sets are similar enough."""
+def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Pairs of sets whose intersection is at least ``percent`` of the union."""
+    n, common = np.array([len(s) for s in sets]), common_counts(sets)
+    return 100 * common >= percent * (n[:, None] + n - common)
+
+
+def linked(key: str, column: str, test: Callable[[list], np.ndarray]) -> Callable:
+    """Compare ``column`` of the members of each key and block in one range, and
+    link those that pass ``test`` to the smallest member they reach."""
 
     def work(table: pa.Table) -> pa.Table:
-        ids, texts = table.column("doc_id").to_numpy(), table.column("text")
-        a, b = [], []
-        for rows in _groups(table, ["cluster", "low", "high"]):
+        ids, values = table.column("doc_id").to_numpy(), table.column(column)
+        a, b, seen = [], [], set()
+        for rows in _groups(table, [key, "low", "high"]):
             rows = rows[np.argsort(ids[rows], kind="stable")]
-            sets = shingle_sets([(texts[int(i)].as_py() or "").encode() for i in rows], size)
-            n = np.array([len(s) for s in sets])
-            common = common_counts(sets)
-            root = spanning(100 * common >= percent * (n[:, None] + n - common))
+            members = ids[rows].tobytes()
+            if members in seen:
+                continue
+            seen.add(members)
+            root = spanning(test([values[int(i)].as_py() for i in rows]))
             hit = np.bincount(root, minlength=len(root))[root] > 1
             a += ids[rows[hit]].tolist()
             b += ids[rows[root[hit]]].tolist()
@@ -150,7 +158,7 @@ def _verify(size: int, percent: int) -> Callable:
     return work
 
 
-def _in_blocks(members: DataFrame, key: str, size: str, ranges: int) -> DataFrame:
+def in_blocks(members: DataFrame, key: str, size: str, ranges: int) -> DataFrame:
     """Deal the members of each key to tasks; a key of more than ``BLOCK``
     members becomes blocks, and every two blocks meet once."""
     blocks = F.ceil(F.col(size) / F.lit(BLOCK)).cast("int")
@@ -201,14 +209,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
               .groupBy("members", "mark", "least", "most").agg(F.min("hash").alias("hash")).select("hash", "members"))
     members = (lists.join(shared, "hash")
                .join(sets.select(F.col("first_id").alias("doc_id"), "n_shingles", "s.sketch"), ["doc_id", "n_shingles"]))
-    candidates = _in_blocks(members, "hash", "members", ranges).groupBy("range").applyInArrow(
+    candidates = in_blocks(members, "hash", "members", ranges).groupBy("range").applyInArrow(
         _estimate(threshold), "u bigint, v bigint")
     clusters = star_components(stored(candidates, "candidates")).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("members"))
     clusters = stored(clusters.join(sizes, "cluster"), "clusters")
     texts = rows_with(docs, "doc_id", clusters).join(clusters, "doc_id")
-    links = _in_blocks(texts, "cluster", "members", ranges).groupBy("range").applyInArrow(
-        _verify(words, percent), "u bigint, v bigint")
+    links = in_blocks(texts, "cluster", "members", ranges).groupBy("range").applyInArrow(
+        linked("cluster", "text", lambda texts: similar_sets(shingle_sets([(t or "").encode() for t in texts], words), percent)),
+        "u bigint, v bigint")
     found = star_components(stored(links, "links")).select(F.col("node").alias("first_id"), "component")
     owner = sets.drop("s").join(found, "first_id", "left").select(*same, F.coalesce("component", "first_id").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
