@@ -14,7 +14,7 @@ components are DataFrame operations.
 from __future__ import annotations
 
 import random
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm.near_duplicates import RANGE_BYTES, in_blocks, linked, rows_with, similar_sets
+from shelfmark.llm.repeats import GROUP_BYTES, joined, range_of, split
 from shelfmark.llm.sequences import mix, over_slices
-from shelfmark.llm.steps import small_side, stored
+from shelfmark.llm.steps import stored
 from shelfmark.plans.components import star_components
 
 SHINGLE = 5
@@ -51,8 +52,9 @@ def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(rows: pa.RecordBatch, texts: list[bytes]) -> pa.RecordBatch | None:
-    """Signature of each distinct line of a slice, two bytes a permutation.
-    Lines too short for a shingle are similar to no other."""
+    """Signature of each distinct line of a slice: the low bytes of its smallest
+    hashes, then their second bytes.  Lines too short for a shingle are similar to
+    no other."""
     lines = {line for t in texts for line in t.decode("utf-8", "replace").split("\n")}
     lines = [line for line in lines if len(line) >= SHINGLE and line.strip(BLANK)]
     if not lines:
@@ -61,16 +63,58 @@ def _signatures(rows: pa.RecordBatch, texts: list[bytes]) -> pa.RecordBatch | No
     short = (hashes >> np.uint64(32)).astype(np.uint32)
     least = np.stack([np.minimum.reduceat(short * f, first) for f in FACTORS], axis=1)
     ids = np.array([xxhash.xxh64_intdigest(line.encode(), 42) for line in lines], np.uint64)  # as Spark's xxhash64
-    return pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array([r.tobytes() for r in least.astype("<u2")], pa.binary())],
+    both = np.hstack([least & 255, least >> 8 & 255]).astype(np.uint8)
+    return pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array([r.tobytes() for r in both], pa.binary())],
                                       ["doc_id", "signature"])
 
 
+def band_keys(signatures: list[bytes], bits: int) -> np.ndarray:
+    """A row of keys for every signature, one key of ``bits`` bits a band."""
+    low_high = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), 2, PERMUTATIONS).astype(np.uint64)
+    least = low_high[:, 0] | low_high[:, 1] << np.uint64(8)
+    keys = np.empty((len(signatures), len(BANDS)), np.uint64)
+    for i, band in enumerate(BANDS):
+        key = np.full(len(signatures), i, np.uint64)
+        for j in band:
+            key = mix(key * np.uint64(0x100000001B3) + least[:, j])
+        keys[:, i] = key >> np.uint64(64 - bits)
+    return keys
+
+
+def _pack_keys(bits: int, groups: int) -> Callable:
+    """The keys of many lines as one row for each range of keys."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                keys = band_keys(batch.column("signature").to_pylist(), bits).ravel()
+                yield split(range_of(keys << np.uint64(64 - bits), groups), [keys.view(np.int64)], "range")
+
+    return run
+
+
+def _count_keys(table: pa.Table) -> pa.Table:
+    """Keys of one range that several lines have."""
+    keys, counts = np.unique(joined(table, 1)[0], return_counts=True)
+    return pa.table({"band": keys[counts > 1], "members": counts[counts > 1]})
+
+
+def _list_keys(bits: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = band_keys(batch.column("signature").to_pylist(), bits)
+            ids = np.repeat(batch.column("doc_id").to_numpy(), len(BANDS))
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys.ravel().view(np.int64))], ["doc_id", "band"])
+
+    return run
+
+
 def _alike(similarity: float) -> Callable:
     """Pairs whose signatures agree in nearly as many places as expected."""
     least = round(PERMUTATIONS * (similarity - 0.25))  # 99.9% of the pairs at the limit agree as often
 
     def test(signatures: list[bytes]) -> np.ndarray:
-        s = np.frombuffer(b"".join(signatures), "<u2").reshape(len(signatures), PERMUTATIONS)
+        s = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), PERMUTATIONS)
         same = np.zeros((len(s), len(s)), np.uint8)
         for column in s.T:
             same += column[:, None] == column
@@ -99,10 +143,14 @@ def line_groups(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFra
     ranges = 1 + total // RANGE_BYTES
     signed = stored(docs.select(F.col("_text").alias("text")).mapInArrow(over_slices(_signatures), "doc_id bigint, signature binary")
                     .groupBy("doc_id").agg(F.any_value("signature").alias("signature")), "signatures")
-    bands = F.array(*[F.xxhash64(F.lit(i), *[F.substring("signature", 2 * j + 1, 2) for j in band]) for i, band in enumerate(BANDS)])
-    banded = signed.select("doc_id", "signature", F.explode(bands).alias("band"))
-    shared = stored(banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), "bands")
-    members = in_blocks(banded.join(small_side(shared), "band"), "band", "members", ranges)
+    # Keys are as long as it takes to tell the bands of that much text apart, which keeps the shuffle small.
+    bits = min(total.bit_length() + 5, 63)
+    shared = stored(signed.mapInArrow(_pack_keys(bits, 1 + total // GROUP_BYTES), "range bigint, data binary")
+                    .groupBy("range").applyInArrow(_count_keys, "band bigint, members bigint"), "bands")
+    banded = signed.select("doc_id", "signature").mapInArrow(_list_keys(bits), "doc_id bigint, band bigint")
+    members = stored(rows_with(banded, "band", shared).join(shared, "band"), "members")
+    marks = rows_with(signed, "doc_id", members).select("doc_id", F.substring("signature", 1, PERMUTATIONS).alias("signature"))
+    members = in_blocks(members.join(marks, "doc_id"), "band", "members", ranges)
     pairs = members.groupBy("range").applyInArrow(linked("band", "signature", _alike(similarity)), "u bigint, v bigint")
     clusters = star_components(stored(pairs, "pairs")).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
     clusters = stored(clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("members")), "cluster"), "clusters")

@@ -140,7 +140,7 @@ def _spread(flags: np.ndarray, group: np.ndarray, how: np.ufunc) -> np.ndarray:
     return how.reduceat(flags, np.flatnonzero(heads(group)))[group - group[0]]
 
 
-def _split(key: np.ndarray, columns: list[np.ndarray], name: str) -> pa.RecordBatch:
+def split(key: np.ndarray, columns: list[np.ndarray], name: str) -> pa.RecordBatch:
     """One packed row for each value of ``key``."""
     order = np.argsort(key, kind="stable")
     key = key[order]
@@ -149,12 +149,12 @@ def _split(key: np.ndarray, columns: list[np.ndarray], name: str) -> pa.RecordBa
     return pa.RecordBatch.from_arrays([pa.array(key[edge], pa.int64()), pa.array(data, pa.binary())], [name, "data"])
 
 
-def _joined(table: pa.Table, columns: int) -> np.ndarray:
+def joined(table: pa.Table, columns: int) -> np.ndarray:
     parts = [unpack(d, columns) for d in table.column("data").to_pylist()]
     return np.concatenate(parts, axis=1) if parts else np.zeros((columns, 0), dtype=np.int64)
 
 
-def _range_of(seed: np.ndarray, groups: int) -> np.ndarray:
+def range_of(seed: np.ndarray, groups: int) -> np.ndarray:
     return ((seed.view(np.uint64) >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
 
 
@@ -184,8 +184,8 @@ def _ship(rule: Rule, groups: int) -> Callable:
             settled, known = doc > _spread(doc, group, np.minimum), np.zeros(len(doc), np.int64)
         else:
             settled, known = ~new, (np.bincount(group)[group] > 1).astype(np.int64)
-        where = np.where(settled, groups + abs(int(doc[0])) % groups, _range_of(seed, groups))
-        return _split(where, [seed, content, doc, start, size, 2 * known + (twice > 0)], "range")
+        where = np.where(settled, groups + abs(int(doc[0])) % groups, range_of(seed, groups))
+        return split(where, [seed, content, doc, start, size, 2 * known + (twice > 0)], "range")
 
     return over_slices(work)
 
@@ -195,7 +195,7 @@ def _match(rule: Rule, groups: int, parts: int) -> Callable:
     be compared window by window (``open``)."""
 
     def work(table: pa.Table) -> pa.Table:
-        seed, content, doc, start, size, known = _joined(table, 6)
+        seed, content, doc, start, size, known = joined(table, 6)
         if table.column("range")[0].as_py() >= groups:
             found, opened = np.ones(len(doc), bool), np.zeros(len(doc), bool)
         else:
@@ -213,7 +213,7 @@ def _match(rule: Rule, groups: int, parts: int) -> Callable:
                 opened = first & (several | ~found & (known == 1))
         keep = found | opened
         columns = [seed, doc, start, size, found.astype(np.int64), opened.astype(np.int64)]
-        return pa.Table.from_batches([_split(np.mod(doc, parts)[keep], [c[keep] for c in columns], "part")])
+        return pa.Table.from_batches([split(np.mod(doc, parts)[keep], [c[keep] for c in columns], "part")])
 
     return work
 
@@ -222,7 +222,7 @@ def _open(rule: Rule, groups: int) -> Callable:
     """The text of the open phrases of one part of the documents."""
 
     def work(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        seed, doc, start, size, _, opened = _joined(answers, 6)
+        seed, doc, start, size, _, opened = joined(answers, 6)
         keep = np.flatnonzero(opened)
         ids = _ids(docs.column("doc_id"))
         order = np.argsort(ids, kind="stable")
@@ -235,7 +235,7 @@ def _open(rule: Rule, groups: int) -> Callable:
             text = _expand(texts[int(at[a])].as_py())
             rows = keep[a:b]
             out += rule.cut([text], np.zeros(b - a, np.int64), start[rows], start[rows] + size[rows] + rule.window - 1)
-        where = _range_of(seed[keep], groups)
+        where = range_of(seed[keep], groups)
         by_range = np.argsort(where, kind="stable")
         edge = np.flatnonzero(heads(where[by_range])) if len(keep) else []
         names, data, content = [], [], []
@@ -255,7 +255,7 @@ def _compare(rule: Rule, parts: int) -> Callable:
     """Compare the windows of open phrases, a few seeds at a time."""
 
     def work(table: pa.Table) -> pa.Table:
-        rows = _joined(table, 4)
+        rows = joined(table, 4)
         texts: list[bytes] = []
         for data, content in zip(table.column("data").to_pylist(), table.column("content").to_pylist()):
             held, end = _expand(content), np.cumsum(unpack(data, 4)[3])
@@ -282,7 +282,7 @@ def _compare(rule: Rule, parts: int) -> Callable:
             a = b
         doc, start, size = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
         one = np.ones(len(doc), np.int64)
-        return pa.Table.from_batches([_split(np.mod(doc, parts), [one, doc, start, size, one, one], "part")])
+        return pa.Table.from_batches([split(np.mod(doc, parts), [one, doc, start, size, one, one], "part")])
 
     return work
 
@@ -300,7 +300,7 @@ def _finish(rule: Rule) -> Callable:
     """Remove the repeated windows of one part of the documents."""
 
     def work(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        _, doc, start, size, found, _ = _joined(answers, 6)
+        _, doc, start, size, found, _ = joined(answers, 6)
         keep = found > 0
         order = np.argsort(doc[keep], kind="stable")
         doc, start, end = doc[keep][order], start[keep][order], (start + size + rule.window - 1)[keep][order]
