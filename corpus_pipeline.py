@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, folder of tables)`` and returns a DataFrame;
-``run`` writes every stage as Parquet before the next one reads it.
+``run`` writes every stage as Parquet before the next one reads it.  Stages
+accept empty tables, null ids and texts, repeated rows and further columns, which
+they hand on.
 """
 
 from __future__ import annotations
@@ -27,16 +29,27 @@ def quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove lines that nearly repeat an earlier one, and the documents that
     consist of nothing else.  ``n_chars`` follows the shorter text."""
-    left = remove_near_lines(docs).where(~((F.col("n_removed") > 0) & ~F.col("text").rlike(r"\S")))
+    # Rows travel as a whole, so columns named like the operator's own stay as they are.
+    left = remove_near_lines(docs.select("doc_id", "text", F.struct(*[f"`{c}`" for c in docs.columns]).alias("row")))
+    left = left.where(~((F.col("n_removed") > 0) & ~F.col("text").rlike(r"\S")))
+    row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(*[f"`{c}`" for c in docs.columns])
+        row = row.withField("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(row.alias("row")).select("row.*")
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    gone = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    """Keep one row of each group of near duplicates, exact copies included.
+
+    Rows are told apart by id and text, so a repeated id loses only the rows
+    whose text another row has.  Rows without a text stay, but for exact copies.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    gone = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text")).where("not kept").select(F.col("doc_id").alias("_row")).distinct()
+    left = keyed.join(gone, "_row", "left_anti")
+    repeated = left.groupBy("_row").agg(F.count("*").alias("n")).where("n > 1").select("_row")
+    once = left.join(repeated, "_row", "left_anti")
+    return once.unionByName(left.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).drop("_row")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
