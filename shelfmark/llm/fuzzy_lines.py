@@ -22,7 +22,7 @@ from shelfmark.llm.steps import rows_with, stored
 from shelfmark.plans.components import star_components
 
 PERMUTATIONS = 24
-# Lines of similarity 0.8 share none of these bands in 0.6% of cases, lines of 0.9 hardly ever.
+# Lines of similarity 0.8 share none of these bands in 0.7% of cases, lines of 0.9 hardly ever.
 BANDS = [[(i + step) % PERMUTATIONS for step in (0, 1, 4, 9, 15)] for i in range(PERMUTATIONS)]
 ALIKE = 13  # places in which signatures of similar lines agree at least; 0.1% of the pairs at 0.8 have fewer
 MARKS = 6  # places of a signature that share a number, a byte each
