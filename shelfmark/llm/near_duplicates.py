@@ -96,11 +96,11 @@ def likely(common: np.ndarray, n: np.ndarray, threshold: float) -> np.ndarray:
     return (common >= (threshold - LIKELY) * union) & (small >= threshold * large)
 
 
-def _rows(a: list[int], b: list[int]) -> pa.Table:
+def link_rows(a: list[int], b: list[int]) -> pa.Table:
     return pa.table({"u": pa.array(a, pa.int64()), "v": pa.array(b, pa.int64())})
 
 
-def _groups(table: pa.Table, by: list[str]) -> list[np.ndarray]:
+def key_groups(table: pa.Table, by: list[str]) -> list[np.ndarray]:
     keys = np.stack([table.column(c).to_numpy() for c in by])
     order = np.lexsort(keys[::-1])
     edge = np.flatnonzero(np.concatenate([[True], (keys[:, order[1:]] != keys[:, order[:-1]]).any(axis=0)]))
@@ -114,7 +114,7 @@ def _estimate(threshold: float) -> Callable:
         n, ids = table.column("n_shingles").to_numpy(), table.column("doc_id").to_numpy()
         sketches = table.column("sketch").to_pylist()
         a, b, seen = [], [], set()
-        for rows in _groups(table, ["hash", "low", "high"]):
+        for rows in key_groups(table, ["hash", "low", "high"]):
             rows = rows[np.argsort(ids[rows], kind="stable")]
             members = ids[rows].tobytes()
             if members in seen:  # copies of one text meet in list after list
@@ -125,7 +125,7 @@ def _estimate(threshold: float) -> Callable:
             hit = np.bincount(root, minlength=len(root))[root] > 1
             a += ids[rows[hit]].tolist()
             b += ids[rows[root[hit]]].tolist()
-        return _rows(a, b)
+        return link_rows(a, b)
 
     return work
 
@@ -136,7 +136,7 @@ def _verify(size: int, percent: int) -> Callable:
     def work(table: pa.Table) -> pa.Table:
         ids, texts = table.column("doc_id").to_numpy(), table.column("text")
         a, b = [], []
-        for rows in _groups(table, ["cluster", "low", "high"]):
+        for rows in key_groups(table, ["cluster", "low", "high"]):
             rows = rows[np.argsort(ids[rows], kind="stable")]
             sets = shingle_sets([(texts[int(i)].as_py() or "").encode() for i in rows], size)
             n = np.array([len(s) for s in sets])
@@ -145,12 +145,12 @@ def _verify(size: int, percent: int) -> Callable:
             hit = np.bincount(root, minlength=len(root))[root] > 1
             a += ids[rows[hit]].tolist()
             b += ids[rows[root[hit]]].tolist()
-        return _rows(a, b)
+        return link_rows(a, b)
 
     return work
 
 
-def _in_blocks(members: DataFrame, key: str, size: str, ranges: int) -> DataFrame:
+def in_blocks(members: DataFrame, key: str, size: str, ranges: int) -> DataFrame:
     """Deal the members of each key to tasks; a key of more than ``BLOCK``
     members becomes blocks, and every two blocks meet once."""
     blocks = F.ceil(F.col(size) / F.lit(BLOCK)).cast("int")
@@ -185,13 +185,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
               .groupBy("members", "mark", "least", "most").agg(F.min("hash").alias("hash")).select("hash", "members"))
     members = (lists.join(shared, "hash")
                .join(sets.select(F.col("first_id").alias("doc_id"), "n_shingles", "s.sketch"), ["doc_id", "n_shingles"]))
-    candidates = _in_blocks(members, "hash", "members", ranges).groupBy("range").applyInArrow(
+    candidates = in_blocks(members, "hash", "members", ranges).groupBy("range").applyInArrow(
         _estimate(threshold), "u bigint, v bigint")
     clusters = star_components(stored(candidates, "candidates")).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("members"))
     clusters = stored(clusters.join(sizes, "cluster"), "clusters")
     texts = rows_with(docs, "doc_id", clusters).join(clusters, "doc_id")
-    links = _in_blocks(texts, "cluster", "members", ranges).groupBy("range").applyInArrow(
+    links = in_blocks(texts, "cluster", "members", ranges).groupBy("range").applyInArrow(
         _verify(words, percent), "u bigint, v bigint")
     found = star_components(stored(links, "links")).select(F.col("node").alias("first_id"), "component")
     owner = sets.drop("s").join(found, "first_id", "left").select(*same, F.coalesce("component", "first_id").alias("component_id"))
