@@ -18,6 +18,7 @@ from shelfmark.llm.fuzzy_lines import remove_near_lines
 from shelfmark.llm.near_duplicates import near_duplicates
 from shelfmark.llm.packing import pack_documents, tokenizer_file
 from shelfmark.llm.quality_rules import passing_documents
+from shelfmark.llm.steps import rows_with, rows_without, stored
 from shelfmark.session import checkpoint_dir
 
 
@@ -45,11 +46,11 @@ def near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     whose text another row has.  Rows without a text stay, but for exact copies.
     """
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    gone = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text")).where("not kept").select(F.col("doc_id").alias("_row")).distinct()
-    left = keyed.join(gone, "_row", "left_anti")
-    repeated = left.groupBy("_row").agg(F.count("*").alias("n")).where("n > 1").select("_row")
-    once = left.join(repeated, "_row", "left_anti")
-    return once.unionByName(left.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).drop("_row")
+    found = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    rows = stored(found.groupBy(F.col("doc_id").alias("_row")).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n")), "rows")
+    repeated = rows.where("kept and n > 1")
+    once = rows_without(keyed, "_row", rows.where("not kept or n > 1"))
+    return once.unionByName(rows_with(keyed, "_row", repeated).join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).drop("_row")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
