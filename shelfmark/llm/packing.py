@@ -41,7 +41,7 @@ class WordTokens:
     CLOSING = frozenset(b".,;:!?")
     PLAIN = frozenset(b"abcdefghijklmnopqrstuvwxyz0123456789")
 
-    def __init__(self, tokenizer_json: str, end_id: int, keep: int = 1_200_000):
+    def __init__(self, tokenizer_json: str, end_id: int, keep: int = 700_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
