@@ -20,7 +20,8 @@ from shelfmark.sources.csv_sink import export_csv
 REPORT_MODULES = (
     "shelfmark.operators.catalog", "shelfmark.operators.items", "shelfmark.operators.patrons",
     "shelfmark.operators.circulation", "shelfmark.operators.lending", "shelfmark.operators.snapshots",
-    "shelfmark.operators.analytics", "shelfmark.operators.reference_data", "shelfmark.sources.loader",
+    "shelfmark.operators.analytics", "shelfmark.operators.loans", "shelfmark.operators.clean_up", "shelfmark.operators.planning",
+    "shelfmark.operators.reference_data", "shelfmark.sources.loader",
     "shelfmark.sources.log_store", "shelfmark.jobs.exports",
 )
 
