@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from shelfmark.llm.repeats import Rule, Units, heads, remove_repeats
 
 
+GROUP_BYTES = 3 << 20  # text per range of seeds; bytes make more phrases than words do
+
+
 def byte_units(texts: list[bytes]) -> Units:
     return Units(np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64) + np.uint64(1),
                  np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64))
@@ -42,7 +45,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     """Remove every byte of a ``length``-byte string that also starts in a
     document with a smaller id.  See ``repeats.remove_repeats`` for the columns
     and for nulls and repeated ids; ``length`` is at least 24."""
-    return remove_repeats(docs, Rule(length, min(20, length - 4), True, byte_units, cut_bytes, suffix_order, b"".join))
+    return remove_repeats(docs, Rule(length, min(20, length - 4), True, byte_units, cut_bytes, suffix_order, b"".join,
+                                     GROUP_BYTES))
 
 
 def run_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:

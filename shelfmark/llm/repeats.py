@@ -59,6 +59,7 @@ class Rule:
     # are neighbours, and the group of equal ones that each sorted row is in.
     order: Callable[[np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray]]
     join: Callable[[list[bytes]], bytes]  # kept stretches of a text as one
+    group_bytes: int = GROUP_BYTES
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -337,7 +338,7 @@ def remove_repeats(docs: DataFrame, rule: Rule) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = 1 + total // GROUP_BYTES
+    groups = 1 + total // rule.group_bytes
     parts = groups | 1
     stored = f"{checkpoint_dir(spark).rstrip('/')}/repeats-{uuid.uuid4().hex}"
 
