@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions import codes
-from shelfmark.plans.decode import event_headers
+from shelfmark.plans.decode import dealt_headers, event_headers
 from shelfmark.plans.lookups import join_org, named_codes, with_shelf
 from shelfmark.sources.tables import LibraryTables
 
@@ -133,7 +133,7 @@ def transaction_dictionary(t: LibraryTables, with_codes: bool = False,
     h = event_headers(t, types).select("transaction_id", "transaction_type_id")
     per_type = h.groupBy("transaction_type_id").agg(F.count(F.lit(1)).alias("_type_events"))
     d = t.transaction_details.select("transaction_id", "transaction_sub_type_id", "num_value")
-    carried = (h.join(d, "transaction_id")
+    carried = (dealt_headers(t, h).join(d, "transaction_id")
                .groupBy("transaction_type_id", "transaction_sub_type_id")
                .agg(F.count_distinct("transaction_id").alias("events")))
     out = (carried.join(per_type, "transaction_type_id")

@@ -8,8 +8,11 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from shelfmark.functions.periods import Period
-from shelfmark.plans.decode import decode_transactions
+from shelfmark.plans import decode
+from shelfmark.plans.decode import dealt_headers, decode_transactions
 from tests.builders import tables, ts
 
 
@@ -134,3 +137,27 @@ def test_network_and_local_checkouts_are_disjoint_for_single_type_events(spark,
     loc = circulation.local_checkouts(t, period).select("transaction_id").join(single, "transaction_id", "left_semi")
     assert net.count() > 0 and loc.count() > 0
     assert net.intersect(loc).count() == 0
+
+
+@pytest.fixture
+def large_log(spark, monkeypatch):
+    """600 events with a patron and an item each, joined by shuffle, 20 a task."""
+    monkeypatch.setattr(decode, "EVENTS_PER_TASK", 20)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    headers = [{"transaction_id": i, "transaction_type_id": 6001, "organization_id": 20, "staff_id": 1,
+                "transaction_date": ts(2024, 7, 1)} for i in range(600)]
+    details = [{"transaction_id": i, "transaction_sub_type_id": s, "num_value": i} for i in range(600) for s in (6, 38)]
+    yield tables(spark, transaction_headers=headers, transaction_details=details)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def _most_rows_in_a_task(df):
+    return df.groupBy(F.spark_partition_id().alias("task")).count().agg(F.max("count")).first()[0]
+
+
+def test_each_task_joins_a_bounded_number_of_events(large_log):
+    headers = dealt_headers(large_log, large_log.transaction_headers)
+    joined = headers.join(large_log.transaction_details, "transaction_id")
+    assert joined.count() == 1200
+    assert _most_rows_in_a_task(joined) < 100
