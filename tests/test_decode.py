@@ -161,3 +161,9 @@ def test_each_task_joins_a_bounded_number_of_events(large_log):
     joined = headers.join(large_log.transaction_details, "transaction_id")
     assert joined.count() == 1200
     assert _most_rows_in_a_task(joined) < 100
+
+
+def test_each_task_widens_a_bounded_number_of_events(large_log):
+    wide = decode_transactions(large_log, [6001], required=[6, 38])
+    assert wide.count() == 600
+    assert _most_rows_in_a_task(wide) < 50
