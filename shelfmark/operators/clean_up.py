@@ -178,16 +178,36 @@ def _words(text: str) -> Column:
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
-def similar_word_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
-    """``(words_1, words_2, similarity)`` of different word sets, ``words_1``
-    first in order, whose common words are at least ``percent`` of all words in
-    either.
+def _without_one_word(sets: DataFrame) -> DataFrame:
+    """``(core, words)``: what is left of each set without each of its words."""
+    return sets.select("words", F.explode("words").alias("word")).select(
+        F.array_remove("words", F.col("word")).alias("core"), "words")
+
+
+def _similar_short_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """``(words_1, words_2)`` of similar sets that can lack one word of their
+    common words at most: one set is the other without a word, or both are the
+    same set without a word each."""
+    size = F.size("words")
+    smaller = sets.where(size * 100 >= (size + 1) * percent).select(F.col("words").alias("core"), F.col("words").alias("words_1"))
+    cores = _without_one_word(sets.where((size - 1) * 100 >= size * percent))
+    inside = smaller.join(cores.withColumnRenamed("words", "words_2"), "core")
+    swapped = _without_one_word(sets.where((size - 1) * 100 >= (size + 1) * percent))
+    one, two = (swapped.withColumnRenamed("words", f"words_{i}") for i in (1, 2))
+    beside = one.join(two, "core").where(F.col("words_1") < F.col("words_2"))
+    return inside.unionByName(beside).select(F.least("words_1", "words_2").alias("words_1"),
+                                             F.greatest("words_1", "words_2").alias("words_2"))
+
+
+def _similar_long_sets(sets: DataFrame, percent: int, longer_than: int) -> DataFrame:
+    """``(words_1, words_2)`` of sets that may be similar, one of them at least
+    with more words than ``longer_than``.
 
     Each set is listed under its rarest words only: two sets that similar must
-    share one of them.  Frequent words therefore join nothing, unless a set has
-    hardly any other.
+    share one of them.
     """
-    words = sets.select("words", F.explode("words").alias("word"))
+    words = (sets.where(F.size("words") * 100 >= (longer_than + 1) * percent)
+             .select("words", F.explode("words").alias("word")))
     # Ties go by the word itself, so all sets follow one order.
     ranked = words.join(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word").groupBy("words").agg(
         F.array_sort(F.collect_list(F.struct("n", "word"))).alias("rare"))
@@ -197,7 +217,23 @@ def similar_word_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
     left, right = (index.select(F.col("entry.word").alias("word"), F.col("words").alias(f"words_{i}"), F.col("size").alias(f"size_{i}"))
                    for i in (1, 2))
     near = (F.col("size_1") * 100 >= F.col("size_2") * percent) & (F.col("size_2") * 100 >= F.col("size_1") * percent)
-    pairs = left.join(right, "word").where((F.col("words_1") < F.col("words_2")) & near).select("words_1", "words_2").distinct()
+    long = F.greatest("size_1", "size_2") > longer_than
+    return (left.join(right, "word").where((F.col("words_1") < F.col("words_2")) & near & long)
+            .select("words_1", "words_2").distinct())
+
+
+def similar_word_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
+    """``(words_1, words_2, similarity)`` of different word sets, ``words_1``
+    first in order, whose common words are at least ``percent`` of all words in
+    either.
+
+    Most titles have so few words that a similar one differs by a word; these
+    are found by equal sets, however frequent their words are.  Only longer ones
+    are looked up by their rarest words.
+    """
+    short = 199 // (100 - percent) if percent < 100 else 0
+    pairs = _similar_short_sets(sets.where(F.size("words") <= short), percent).unionByName(
+        _similar_long_sets(sets, percent, short))
     common, either = F.size(F.array_intersect("words_1", "words_2")), F.size(F.array_union("words_1", "words_2"))
     return pairs.where(common * 100 >= either * percent).withColumn("similarity", common / either)
 

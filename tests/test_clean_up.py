@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from shelfmark.operators.clean_up import (
-    merge_duplicate_bibs, merged_tables, similar_bibs, similar_word_sets, unified_tables, unify_headings)
+    _similar_short_sets, merge_duplicate_bibs, merged_tables, similar_bibs, similar_word_sets, unified_tables, unify_headings)
 from shelfmark.sources.tables import LibraryTables
 from tests.builders import tables
 
@@ -58,6 +58,13 @@ def test_similar_word_sets_equal_comparing_all(spark):
     assert {(tuple(r.words_1), tuple(r.words_2), r.similarity) for r in found} == expected and len(found) == len(expected)
 
 
+def test_short_titles_of_frequent_words_meet_only_similar_ones(spark):
+    sets = [("of", "the", a, b) for a in "abcdefghij" for b in "klmnopqrst"] + [("of", "the", "a", "k", "x")]
+    df = spark.createDataFrame([(sorted(s),) for s in sets], "words array<string>")
+    compared = _similar_short_sets(df, 80).collect()
+    assert [set(r.words_1) | set(r.words_2) for r in compared] == [{"of", "the", "a", "k", "x"}]
+
+
 def test_similar_bibs_need_matching_authors_and_no_common_isbn(spark):
     titles = [(1, "The Sea, the Wind", "Low, Ann"), (2, "Wind: the sea", None), (3, "the wind sea", "Ann Low"), (4, "The sea wind", "Roe, Ann"),
               (5, "!!", None), (6, None, None), (7, "the wind sea", "Ann Low")]
