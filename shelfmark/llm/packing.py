@@ -14,7 +14,7 @@ from __future__ import annotations
 import functools
 import itertools
 import os
-import struct
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -36,10 +36,13 @@ class WordTokens:
     its words.  Exact for tokenizers that lower-case, drop white space and never
     join letters or digits with what follows them; each distinct word then
     passes the tokenizer once.
+
+    Known words are kept as arrays of 64-bit hashes and ids, a tenth of what
+    they would take as Python objects.
     """
 
-    CLOSING = frozenset(b".,;:!?")
-    PLAIN = frozenset(b"abcdefghijklmnopqrstuvwxyz0123456789")
+    CLOSING = re.compile(rb"[.,;:!?](?<=[a-z0-9].)(?=\s|\Z)")  # a word of its own, as most words occur without it
+    LOT = 500  # words that pass the tokenizer together
 
     def __init__(self, tokenizer_json: str, end_id: int, keep: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -48,25 +51,43 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.end = end_id.to_bytes(4, "little")
         self.keep = keep
-        self.known: dict[bytes, bytes] = {}
-
-    def _encode(self, words: list[bytes]) -> dict[bytes, bytes]:
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words],
-                                                 add_special_tokens=False)
-        return {w: struct.pack(f"<{len(e)}I", *e.ids) for w, e in zip(words, found)}
+        self.hash = self.start = self.size = np.zeros(0, np.int64)  # of each known word, by hash; its ids are ids[start:start + size]
+        self.ids = np.zeros(0, "<u4")
+
+    def _forget(self) -> None:
+        """Keep the words that were known first, which are the most frequent."""
+        limit = np.sort(self.start)[self.keep // 2]
+        old = self.start < limit
+        self.hash, self.start, self.size, self.ids = self.hash[old], self.start[old], self.size[old], self.ids[:limit].copy()
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        size, ids = [], [self.ids]
+        for i in range(0, len(words), self.LOT):
+            lot = [w.decode("utf-8", "replace") for w in words[i:i + self.LOT]]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(lot, add_special_tokens=False)]
+            size += map(len, found)
+            ids.append(np.fromiter(itertools.chain.from_iterable(found), "<u4"))
+        start = len(self.ids) + np.cumsum([0, *size[:-1]])
+        at = np.searchsorted(self.hash, hashes)
+        self.hash, self.start, self.size = (np.insert(old, at, new) for old, new in (
+            (self.hash, hashes), (self.start, start), (self.size, size)))
+        self.ids = np.concatenate(ids)
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         # A special token's name must keep its case; it holds "<|".
-        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        if len(self.known) > self.keep:
-            self.known = dict(itertools.islice(self.known.items(), self.keep // 2))
-        known = self.known
-        new = set(itertools.chain.from_iterable(split)).difference(known)
-        closed = {w for w in new if len(w) > 1 and w[-1] in self.CLOSING and w[-2] in self.PLAIN}
-        parts = {p for w in closed for p in (w[:-1], w[-1:])}
-        known.update(self._encode([w for w in (new - closed) | parts if w not in known]))
-        known.update([(w, known[w[:-1]] + known[w[-1:]]) for w in closed])
-        return [b"".join(map(known.__getitem__, words)) + self.end for words in split]
+        split = [self.CLOSING.sub(rb" \g<0>", t if b"<|" in t else t.lower()).split() for t in texts]
+        words = list(itertools.chain.from_iterable(split))
+        hashes, first, word = np.unique(np.fromiter(map(hash, words), np.int64, len(words)), return_index=True, return_inverse=True)
+        if len(self.hash) > self.keep:
+            self._forget()
+        new = np.searchsorted(self.hash, hashes, "right") == np.searchsorted(self.hash, hashes)
+        if new.any():
+            self._learn(hashes[new], [words[i] for i in first[new].tolist()])
+        at = np.searchsorted(self.hash, hashes)[word]
+        end = np.cumsum(self.size[at])
+        ids = self.ids[np.repeat(self.start[at] + self.size[at] - end, self.size[at]) + np.arange(end[-1] if len(end) else 0)]
+        edges = np.concatenate([[0], end])[np.cumsum([0, *map(len, split)])]
+        return [ids[a:b].tobytes() + self.end for a, b in itertools.pairwise(edges.tolist())]
 
 
 @functools.lru_cache(maxsize=1)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -89,15 +90,14 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
     (null as empty), cut so that one slice holds about ``max_bytes`` of text;
     a longer text is a slice of its own."""
     for batch in batches:
-        texts = [t.as_buffer().to_pybytes() if t.is_valid else b"" for t in batch.column(column)]
+        whole = batch.column(column)
         begin = held = 0
-        for i, text in enumerate(texts):
-            if held and held + len(text) > max_bytes:
-                yield batch.slice(begin, i - begin), texts[begin:i]
+        for i, size in enumerate([*pc.binary_length(whole).fill_null(0).to_pylist(), None]):
+            if i > begin and (size is None or held and held + size > max_bytes):
+                part = whole.slice(begin, i - begin)
+                yield batch.slice(begin, i - begin), [t.as_buffer().to_pybytes() if t.is_valid else b"" for t in part]
                 begin, held = i, 0
-            held += len(text)
-        if begin < len(texts):
-            yield batch.slice(begin), texts[begin:]
+            held += size or 0
 
 
 def over_slices(work: Callable[[pa.RecordBatch, list[bytes]], pa.RecordBatch | None],

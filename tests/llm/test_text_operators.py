@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import struct
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from pydoc_data.topics import topics
@@ -15,7 +17,7 @@ from shelfmark.llm.chat_format import preference_pairs
 from shelfmark.llm.fuzzy_lines import remove_near_lines
 from shelfmark.llm.main_text import extract_main_text, main_text
 from shelfmark.llm.near_duplicates import near_duplicates
-from shelfmark.llm.packing import pack_documents, tokenizer_file
+from shelfmark.llm.packing import WordTokens, pack_documents, tokenizer_file
 from shelfmark.llm.quality_rules import passing_documents, quality_measures
 from shelfmark.llm.repeated_bytes import remove_repeated_bytes
 from shelfmark.llm.repeated_passages import remove_repeated_passages
@@ -133,6 +135,24 @@ def test_long_ordinary_prose_is_kept(spark):
     assert all(r.kept for r in quality_measures(spark.createDataFrame(rows, "doc_id long, text string")).collect())
 
 
+def test_known_words_take_little_memory_and_give_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    plain, tokens = Tokenizer.from_str(tokenizer_file()), WordTokens(tokenizer_file(), 2, keep=25_000)
+    texts = ["", " \n", *(" ".join(f"Wort{i}é x{i}. {i}?!" for i in range(n, n + 2000)) for n in (0, 2000, 4000, 0, 6000, 8000, 1000))]
+    tokens([b"warm up"])
+    tracemalloc.start()
+    before = tracemalloc.get_traced_memory()[0]
+    for i, text in enumerate(texts):
+        found = tokens([text.encode(), b"End."])
+        expected = [struct.pack(f"<{len(ids) + 1}I", *ids, 2) for ids in (plain.encode(t).ids for t in (text, "End."))]
+        assert found == expected, i
+    del found, expected
+    held = tracemalloc.get_traced_memory()[0] - before
+    tracemalloc.stop()
+    assert held < 100 * 25_000
+
+
 def test_packing_is_an_exact_cover(docs):
     pieces, sequences = defaultdict(list), defaultdict(list)
     rows = docs.where("doc_id is not null and source <> 'again' or source is null")
